@@ -1,0 +1,25 @@
+"""Size checks that decide whether a join side may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a summary is joined by shuffle instead of being copied to every
+# executor. A million narrow rows is tens of megabytes, well inside broadcast limits.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it as is.
+
+    The side is persisted (memory, spilling to disk) and counted once, so the check costs one
+    pass over an already small summary and the join reuses the stored rows. Lost blocks are
+    recomputed from lineage, so the result survives the loss of an executor. Beyond the
+    limit the planner joins by shuffle, with adaptive skew handling.
+    """
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
