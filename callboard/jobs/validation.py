@@ -1,28 +1,50 @@
 """Validation runs: flag rule violations and write the clean rows to their own table.
 
-The clean tables (Parquet) feed the reports; the violations are returned as a lazy DataFrame
-for review. Writing replaces the clean folder as a whole, so a rerun after a stop leaves a
-complete table.
+One pass over the inputs writes a Parquet table partitioned by ``status``: ``status=clean``
+holds the rows breaking no rule (the table the reports can read) and ``status=violation`` one
+row per row and broken rule. The violations are then read back from that table, so review
+queries never recompute the checks. Overwriting replaces the whole table, so a rerun after a
+stop leaves it complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from callboard.plans.quality import validate_call_stats, validate_deals
+from callboard.plans.quality import Validation, validate_call_stats, validate_deals
 
 
-def clean_call_stats(call_stats: DataFrame, staff_profiles: DataFrame, clean_folder: str) -> DataFrame:
-    """Write call-count rows breaking no rule to ``clean_folder`` and return the violations,
-    one row per row and broken rule."""
+def _write(result: Validation, folder: str) -> StructType:
+    labelled = result.labelled.withColumn(
+        "status", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("violation"))
+    )
+    labelled.write.mode("overwrite").partitionBy("status").parquet(folder)
+    return StructType([*result.labelled.schema.fields, StructField("status", StringType())])
+
+
+def _read(spark: SparkSession, folder: str, schema: StructType, status: str) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(folder).where(F.col("status") == F.lit(status))
+    return rows.drop("status")
+
+
+def read_clean(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The clean rows of a validation table written by this module (``schema``: the columns of
+    the validated input)."""
+    full = StructType([*schema.fields, StructField("rule", StringType()), StructField("status", StringType())])
+    return _read(spark, folder, full, "clean").drop("rule")
+
+
+def clean_call_stats(call_stats: DataFrame, staff_profiles: DataFrame, folder: str) -> DataFrame:
+    """Validate call counts into the table at ``folder`` and return the violations."""
     result = validate_call_stats(call_stats, staff_profiles)
-    result.clean.write.mode("overwrite").parquet(clean_folder)
-    return result.violations
+    schema = _write(result, folder)
+    return _read(call_stats.sparkSession, folder, schema, "violation")
 
 
-def clean_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: DataFrame, clean_folder: str) -> DataFrame:
-    """Write sales rows breaking no rule to ``clean_folder`` and return the violations, one row
-    per row and broken rule."""
+def clean_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: DataFrame, folder: str) -> DataFrame:
+    """Validate sales into the table at ``folder`` and return the violations."""
     result = validate_deals(deals, call_stats, staff_profiles)
-    result.clean.write.mode("overwrite").parquet(clean_folder)
-    return result.violations
+    schema = _write(result, folder)
+    return _read(deals.sparkSession, folder, schema, "violation")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +50,9 @@ def rank_within(
     broadcast when the ranked histogram is small.
     """
     groups = list(groups)
-    keyed = df.withColumn(_VALUE, _as_col(value))
+    # The rows are read twice (histogram, then join back); storing them avoids recomputing
+    # the joins or aggregations that produced them.
+    keyed = df.withColumn(_VALUE, _as_col(value)).persist(StorageLevel.MEMORY_AND_DISK)
     hist = keyed.groupBy(*groups, _VALUE).agg(F.count(F.lit(1)).alias("__rows"))
     window = Window.partitionBy(*groups).orderBy(_order(F.col(_VALUE), descending))
     if max_rank is not None:
@@ -97,6 +100,7 @@ def best_per_group(df: DataFrame, groups: Sequence[str], value: str) -> DataFram
     partition, and the maxima are joined back by broadcast when they are few.
     """
     groups = list(groups)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     maxima = df.groupBy(*groups).agg(F.max(value).alias(value))
     return join_null_safe(df, broadcast_if_small(maxima), [*groups, value], how="left_semi")
 

@@ -21,7 +21,7 @@ from callboard.functions.columns import (
     rounded_ratio_decimal,
 )
 from callboard.operators import grouping, ranking, relational
-from callboard.plans import approximate, department_reports, quality, sales_reports
+from callboard.plans import approximate, department_reports, insights, quality, sales_reports
 from callboard.sources.staff_lines import parse_staff_lines
 from callboard.sources.tables import read_inputs, read_table
 
@@ -336,3 +336,17 @@ def approx_success_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated ten best-selling products with their units."""
     return approximate.approx_top_products(read_table(spark, tables_dir, "deals"))
+
+
+# Further insights.
+
+
+def department_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How calls turn into units per department."""
+    inputs = read_inputs(spark, tables_dir)
+    return insights.department_conversion(inputs.call_stats, inputs.staff_profiles, inputs.deals)
+
+
+def country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: sales, units, companies, callers and share of all units."""
+    return insights.country_reach(read_table(spark, tables_dir, "deals"))

@@ -21,10 +21,13 @@ MAX_AGE = 130
 
 
 class Validation(NamedTuple):
-    """The result of a validation: rule violations and the rows that broke no rule."""
+    """The result of a validation: rule violations, the rows that broke no rule, and both in
+    one frame (``labelled``: every violation with its rule, every clean row once with a null
+    rule) for writing them in a single pass."""
 
     violations: DataFrame
     clean: DataFrame
+    labelled: DataFrame
 
 
 def _flag(df: DataFrame, rules: dict[str, Column], columns: list[str]) -> Validation:
@@ -36,7 +39,8 @@ def _flag(df: DataFrame, rules: dict[str, Column], columns: list[str]) -> Valida
     flagged = df.withColumn("__broken", broken)
     violations = flagged.select(*columns, F.explode("__broken").alias("rule"))
     clean = flagged.where(F.size("__broken") == 0).select(*columns)
-    return Validation(violations, clean)
+    labelled = flagged.select(*columns, F.explode_outer("__broken").alias("rule"))
+    return Validation(violations, clean, labelled)
 
 
 def _id_copies(df: DataFrame, key: str = "id") -> DataFrame:
@@ -81,7 +85,7 @@ def validate_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: Data
         call_stats.select("id").union(staff_profiles.select("id")).distinct()
         .withColumnRenamed("id", "__known_id")
     )
-    repeated = _id_copies(deals).where(F.col("__copies") > 1)
+    repeated = broadcast_if_small(_id_copies(deals).where(F.col("__copies") > 1))
     rows = deals.join(known, deals["caller_id"] == known["__known_id"], "left")
     rows = rows.join(repeated, "id", "left")
     caller, quantity, age = F.col("caller_id"), F.col("quantity"), F.col("age")
@@ -142,14 +146,20 @@ def repeated_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
     """Key values found in more than one row of ``df``: ``copies`` (rows with the key) and
     ``versions`` (distinct rows with the key, nulls equal to nulls; 1 means pure repeats).
 
-    Two aggregations: identical rows collapse first, then per key; both combine partially
-    before their shuffle, so a heavily repeated key costs one row per partition.
+    Rows per key are counted first, a narrow aggregation of one column. Only the rows of
+    repeated keys, found by a semi-join (broadcast while the repeated keys are few), are then
+    compared column by column. Both aggregations combine partially before their shuffle, so a
+    heavily repeated key costs one row per partition.
     """
-    identical = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
-    per_key = identical.groupBy(key).agg(
-        F.sum("__rows").alias("copies"), F.count(F.lit(1)).alias("versions")
+    copies = broadcast_if_small(
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     )
-    return per_key.where(F.col("copies") > 1).select(
+    repeated_rows = df.join(copies.select(key), key, "left_semi")
+    versions = (
+        repeated_rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
+        .groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    )
+    return copies.join(versions, key, "inner").select(
         F.lit(table_name).alias("table_name"),
         F.col(key).alias("id"),
         F.col("copies").cast("long").alias("copies"),

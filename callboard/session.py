@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Reports run as batch jobs; the event log, not a live web page, records their stages.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -16,9 +16,10 @@ from callboard.jobs.staff_reports import (
     run_extra_insights,
     run_staff_reports,
 )
-from callboard.jobs.validation import clean_call_stats
+from callboard.jobs.validation import clean_call_stats, read_clean
+from callboard.schemas import CALL_STATS
 from callboard.operators.relational import join_employees
-from callboard.plans import department_reports
+from callboard.plans import department_reports, quality
 from callboard.sources import InputMissingError, read_report
 from callboard.sources.csv import WRITE_OPTIONS
 from callboard.sources.tables import read_inputs, read_table
@@ -112,8 +113,10 @@ def test_bonus_and_insight_runs(spark, csv_inputs, tmp_path):
 
 def test_validation_writes_clean_rows(spark, data_root, tmp_path):
     inputs = read_inputs(spark, str(data_root / "odd"))
-    violations = clean_call_stats(inputs.call_stats, inputs.staff_profiles, str(tmp_path / "clean"))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
-    flagged_rows = violations.select("id", "area", "calls_made", "calls_successful").distinct().count()
-    assert clean.count() + flagged_rows >= inputs.call_stats.distinct().count()
-    assert clean.join(violations, ["id", "area", "calls_made", "calls_successful"], "left_semi").count() == 0
+    folder = str(tmp_path / "checked")
+    violations = clean_call_stats(inputs.call_stats, inputs.staff_profiles, folder)
+    clean = read_clean(spark, folder, CALL_STATS)
+    expected = quality.validate_call_stats(inputs.call_stats, inputs.staff_profiles)
+    assert sorted(map(tuple, violations.collect()), key=repr) == sorted(map(tuple, expected.violations.collect()), key=repr)
+    assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, expected.clean.collect()), key=repr)
+    assert clean.count() + violations.select("id", "area", "calls_made", "calls_successful").count() >= inputs.call_stats.count()
