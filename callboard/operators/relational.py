@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.sizing import broadcast_if_small
+from callboard.operators.skew import skew_join
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,12 +85,11 @@ def join_sales(deals: DataFrame, employees: DataFrame) -> DataFrame:
     """Attach to each sale every employee row whose ``id`` equals its ``caller_id``.
 
     Sales with a null or unknown caller drop; repeated rows on either side multiply. The sale's
-    ``id`` becomes ``sale_id``. One caller owns a large share of all sales, so the join relies
-    on adaptive execution to split that caller's partition (skew join) rather than on one task.
+    ``id`` becomes ``sale_id``. One caller owns a large share of all sales, so hot callers are
+    salted (``skew_join``) and their sales spread over several tasks.
     """
     sales = deals.withColumnRenamed("id", "sale_id")
-    joined = sales.join(employees, sales["caller_id"] == employees["id"], "inner")
-    return joined.drop(employees["id"])
+    return skew_join(sales, employees, "caller_id", "id").drop("id")
 
 
 def departments_of_sales(sales_summary: DataFrame, call_stats: DataFrame, caller_col: str = "caller_id") -> DataFrame:

@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``(df, True)`` marked for broadcast when it has at most ``max_rows`` rows, else
+    ``(df, False)``; ``df`` is stored and counted once, as in ``broadcast_if_small``."""
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored), True
+    return stored, False
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it as is.
 
@@ -19,7 +28,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     recomputed from lineage, so the result survives the loss of an executor. Beyond the
     limit the planner joins by shuffle, with adaptive skew handling.
     """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    return fits_broadcast(df, max_rows)[0]

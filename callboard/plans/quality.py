@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.sizing import broadcast_if_small
+from callboard.operators.skew import skew_join
 
 CALL_STATS_COLUMNS = ["id", "area", "calls_made", "calls_successful"]
 DEALS_COLUMNS = ["id", "caller_id", "company", "recipient", "age", "country", "product_sold", "quantity"]
@@ -78,15 +79,15 @@ def validate_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: Data
     ``country_missing``, ``age_impossible`` (below 0 or above 130) and ``id_repeated``.
 
     Known callers are the distinct ids of both employee tables; that set grows with the staff,
-    not with sales, and is broadcast while it is small; beyond that the busy caller's rows meet
-    it through adaptive skew-join splitting.
+    not with sales, and is broadcast while it is small; beyond that the busy caller's rows are
+    salted over several tasks (``skew_join``).
     """
-    known = broadcast_if_small(
+    known = (
         call_stats.select("id").union(staff_profiles.select("id")).distinct()
         .withColumnRenamed("id", "__known_id")
     )
     repeated = broadcast_if_small(_id_copies(deals).where(F.col("__copies") > 1))
-    rows = deals.join(known, deals["caller_id"] == known["__known_id"], "left")
+    rows = skew_join(deals, known, "caller_id", "__known_id", how="left")
     rows = rows.join(repeated, "id", "left")
     caller, quantity, age = F.col("caller_id"), F.col("quantity"), F.col("age")
     rules = {
