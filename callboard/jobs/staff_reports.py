@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.operators.relational import join_employees
+from callboard.operators.sizing import release_stored
 from callboard.plans import department_reports, insights, sales_reports
 from callboard.session import build_session
 from callboard.sources.csv import Report, write_reports
@@ -66,6 +67,7 @@ def write_department_reports(spark: SparkSession, inputs: Inputs, out_root: str,
         counts = write_reports(spark, department_report_set(employees, reference_mode), out_root)
     finally:
         employees.unpersist()
+        release_stored()
     return counts
 
 
@@ -88,7 +90,10 @@ def run_bonus_reports(spark: SparkSession, calls: str, staff: str, deals: str, o
         ),
         "best_salesperson": Report(sales_reports.best_salesperson(inputs.deals, inputs.staff_profiles)),
     }
-    return write_reports(spark, reports, out_root)
+    try:
+        return write_reports(spark, reports, out_root)
+    finally:
+        release_stored()
 
 
 def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str, out_root: str) -> DataFrame:
@@ -104,7 +109,10 @@ def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str,
             (F.col("units").desc_nulls_last(), F.col("country").asc_nulls_last()),
         ),
     }
-    return write_reports(spark, reports, out_root)
+    try:
+        return write_reports(spark, reports, out_root)
+    finally:
+        release_stored()
 
 
 _RUNS = {

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from callboard.operators.sizing import release_stored
 from callboard.plans.quality import Validation, validate_call_stats, validate_deals
 
 
@@ -20,7 +21,10 @@ def _write(result: Validation, folder: str) -> StructType:
     labelled = result.labelled.withColumn(
         "status", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("violation"))
     )
-    labelled.write.mode("overwrite").partitionBy("status").parquet(folder)
+    try:
+        labelled.write.mode("overwrite").partitionBy("status").parquet(folder)
+    finally:
+        release_stored()
     return StructType([*result.labelled.schema.fields, StructField("status", StringType())])
 
 

@@ -20,7 +20,8 @@ from callboard.operators.relational import (
     rename_columns,
     select_columns,
 )
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast, release_stored, store
+from callboard.operators.skew import hot_keys, skew_join
 
 __all__ = [
     "BROADCAST_MAX_ROWS",
@@ -29,6 +30,8 @@ __all__ = [
     "caller_departments",
     "departments_of_sales",
     "filter_in",
+    "fits_broadcast",
+    "hot_keys",
     "filter_threshold",
     "group_rate",
     "group_totals",
@@ -36,9 +39,12 @@ __all__ = [
     "join_null_safe",
     "join_sales",
     "rank_within",
+    "release_stored",
     "rename_columns",
     "select_columns",
+    "skew_join",
     "sort_desc",
+    "store",
     "top_k",
     "top_k_per_group",
     "top_n_with_ties",

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.operators.relational import join_null_safe
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, store
 
 _VALUE = "__rank_value"
 
@@ -25,16 +24,6 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` kept in memory (spilling to disk) for a second read, unless it is stored already.
-
-    Lost blocks are recomputed from lineage, so a lost executor costs time, not rows.
-    """
-    if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        return df
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _order(col: Column, descending: bool) -> Column:
     return col.desc_nulls_last() if descending else col.asc_nulls_last()
 
@@ -62,7 +51,7 @@ def rank_within(
     groups = list(groups)
     # The rows are read twice (histogram, then join back); storing them avoids recomputing
     # the joins or aggregations that produced them. A stored input is reused as it is.
-    keyed = _stored(df).withColumn(_VALUE, _as_col(value))
+    keyed = store(df).withColumn(_VALUE, _as_col(value))
     hist = keyed.groupBy(*groups, _VALUE).agg(F.count(F.lit(1)).alias("__rows"))
     window = Window.partitionBy(*groups).orderBy(_order(F.col(_VALUE), descending))
     if max_rank is not None:
@@ -110,7 +99,7 @@ def best_per_group(df: DataFrame, groups: Sequence[str], value: str) -> DataFram
     partition, and the maxima are joined back by broadcast when they are few.
     """
     groups = list(groups)
-    df = _stored(df)
+    df = store(df)
     maxima = df.groupBy(*groups).agg(F.max(value).alias(value))
     return join_null_safe(df, broadcast_if_small(maxima), [*groups, value], how="left_semi")
 

@@ -6,15 +6,35 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Frames this library stored for a second read, released by ``release_stored``.
+_STORED: list[DataFrame] = []
+
 # Above this many rows a summary is joined by shuffle instead of being copied to every
 # executor. A million narrow rows is tens of megabytes, well inside broadcast limits.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def store(df: DataFrame) -> DataFrame:
+    """``df`` kept in memory (spilling to disk) because it is read twice, unless it is stored
+    already. Lost blocks are recomputed from lineage, so a lost executor costs time, not rows.
+    Call ``release_stored`` once the results that read it are written."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        return df
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _STORED.append(stored)
+    return stored
+
+
+def release_stored() -> None:
+    """Drop every intermediate this library stored; DataFrames built on them recompute."""
+    while _STORED:
+        _STORED.pop().unpersist()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``(df, True)`` marked for broadcast when it has at most ``max_rows`` rows, else
     ``(df, False)``; ``df`` is stored and counted once, as in ``broadcast_if_small``."""
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = store(df)
     if stored.count() <= max_rows:
         return F.broadcast(stored), True
     return stored, False

@@ -13,11 +13,10 @@ dependent stage, so no row is lost or joined twice.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast
+from callboard.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast, store
 
 
 def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> DataFrame:
@@ -27,8 +26,8 @@ def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> Data
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__rows"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    counts = store(counts)
     if target_rows is None:
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         total = counts.agg(F.sum("__rows")).first()[0] or 0

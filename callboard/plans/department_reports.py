@@ -68,6 +68,19 @@ def mailing_list(employees: DataFrame, area: str = "Marketing", fused: bool = Fa
     return rows.select(address.alias("address"), extract_zip("address").alias("zip_code"))
 
 
+def _department_totals(employees: DataFrame) -> DataFrame:
+    """Per department value: summed parsed amounts, successful and made calls, and the exact
+    success percentage rounded half up (a decimal with scale 2)."""
+    sums = employees.groupBy("area").agg(
+        F.sum(parse_amount("sales_amount")).alias("total_sales_amount"),
+        F.sum("calls_successful").alias("total_calls_successful"),
+        F.sum("calls_made").alias("total_calls_made"),
+    )
+    return sums.withColumn(
+        "__percent", rounded_ratio_decimal("total_calls_successful", "total_calls_made", percent=True)
+    )
+
+
 def department_breakdown(employees: DataFrame) -> DataFrame:
     """Per department: total sales amount, total successful and made calls, and the success
     percentage as a label such as ``72.11%`` (a ratio of sums, rounded half up).
@@ -75,36 +88,24 @@ def department_breakdown(employees: DataFrame) -> DataFrame:
     Each department value is its own group (case and spacing variants too; null is one group).
     One partial aggregation; the shuffle carries one row per department per partition.
     """
-    sums = employees.groupBy("area").agg(
-        F.sum(parse_amount("sales_amount")).alias("total_sales_amount"),
-        F.sum("calls_successful").alias("total_calls_successful"),
-        F.sum("calls_made").alias("total_calls_made"),
-    )
-    percent = rounded_ratio_decimal("total_calls_successful", "total_calls_made", percent=True)
-    return sums.select(
+    return _department_totals(employees).select(
         "area",
         F.col("total_sales_amount").cast(DecimalType(28, 2)).alias("total_sales_amount"),
         "total_calls_successful",
         "total_calls_made",
-        percent_label(percent).alias("percentage_successful"),
+        percent_label("__percent").alias("percentage_successful"),
     )
 
 
 def readable_breakdown(employees: DataFrame) -> DataFrame:
     """The department breakdown formatted for reading: money as ``12,525,434.30`` and the
     percentage with exactly two decimals, as ``70.50%``."""
-    sums = employees.groupBy("area").agg(
-        F.sum(parse_amount("sales_amount")).alias("total_sales_amount"),
-        F.sum("calls_successful").alias("total_calls_successful"),
-        F.sum("calls_made").alias("total_calls_made"),
-    )
-    percent = rounded_ratio_decimal("total_calls_successful", "total_calls_made", percent=True)
-    return sums.select(
+    return _department_totals(employees).select(
         "area",
         money_text("total_sales_amount").alias("total_sales_amount"),
         "total_calls_successful",
         "total_calls_made",
-        fixed_percent_text(percent).alias("percentage_successful"),
+        fixed_percent_text("__percent").alias("percentage_successful"),
     )
 
 

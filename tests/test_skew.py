@@ -51,5 +51,21 @@ def test_identical_copies_spread_over_salts(spark):
     dims = spark.createDataFrame([(1, "one"), (2, "two")], "k2 long, name string")
     salted = skew_join(facts, dims, "k", "k2", target_rows=50, broadcast_rows=0)
     assert salted.count() == 410
-    plan_rows = salted.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert max(r["count"] for r in plan_rows) < 400
+    # Force the shuffle join that large tables get, and keep its partitions unmerged.
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        salted = skew_join(facts, dims, "k", "k2", target_rows=50, broadcast_rows=0)
+        per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        plain = facts.join(dims, facts["k"] == dims["k2"])
+        plain_per_task = plain.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(r["count"] for r in plain_per_task) >= 400
+    assert max(r["count"] for r in per_task) < 400
