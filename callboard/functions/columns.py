@@ -30,7 +30,9 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def strip_edges(c: ColumnOrName) -> Column:
-    """Remove white space at both ends of a text (spaces, tabs, line breaks)."""
+    """Remove white space at both ends of a text: ASCII spaces, tabs, line breaks, vertical
+    tabs and form feeds. Other Unicode spaces (no-break space, next line) are kept, so such a
+    text is not read as a number."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
