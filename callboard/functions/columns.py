@@ -121,7 +121,7 @@ def clean_address(address: ColumnOrName, pattern: str = ZIP_PATTERN, separator:
 
 
 def fused_address(address: ColumnOrName, pattern: str = ZIP_PATTERN) -> Column:
-    """The address cleaned the way the original job did it: zips and quotes removed, then every
+    """The address cleaned the legacy way: zips and quotes removed, then every
     comma deleted together with the white space around it, which fuses a house number with the
     city (``Laan 12, 1234 AB, Stad`` gives ``Laan 12Stad``)."""
     return F.regexp_replace(_without_zip_and_quotes(address, pattern), r"\s*,\s*", "")

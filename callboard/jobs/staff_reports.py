@@ -3,7 +3,7 @@
 Run from a shell::
 
     python -m callboard.jobs.staff_reports --calls calls.csv --staff staff.csv \
-        --deals deals.csv --out reports/ [--run staff|reference|bonus|insights]
+        --deals deals.csv --out reports/ [--run staff|legacy|bonus|insights]
 
 or ``spark-submit callboard/jobs/staff_reports.py ...`` with the package on the Python path.
 
@@ -42,29 +42,29 @@ def _paths(calls: str, staff: str, deals: str) -> dict[str, str]:
     return {"call_stats": calls, "staff_profiles": staff, "deals": deals}
 
 
-def department_report_set(employees: DataFrame, reference_mode: bool = False) -> dict[str, Report]:
-    """The four department reports keyed by folder. ``reference_mode`` gives the original job's
-    results: amounts sorted as text, the 0.75% threshold and fused addresses."""
+def department_report_set(employees: DataFrame, legacy: bool = False) -> dict[str, Report]:
+    """The four department reports keyed by folder. ``legacy`` gives the reports as first
+    published: amounts sorted as text, the 0.75% threshold and fused addresses."""
     # Numeric or text amounts, the written file keeps the report's ranked order.
     amount_order = F.col("sales_amount").desc_nulls_last()
     return {
         "it_data": Report(
-            department_reports.top_sellers(employees, text_order=reference_mode),
+            department_reports.top_sellers(employees, text_order=legacy),
             (amount_order, F.col("id").asc()),
         ),
-        "marketing_address_info": Report(department_reports.mailing_list(employees, fused=reference_mode)),
+        "marketing_address_info": Report(department_reports.mailing_list(employees, fused=legacy)),
         "department_breakdown": Report(department_reports.department_breakdown(employees)),
         "best_performers": Report(
-            department_reports.best_performers(employees, reference_threshold=reference_mode)
+            department_reports.best_performers(employees, percent_scale_threshold=legacy)
         ),
     }
 
 
-def write_department_reports(spark: SparkSession, inputs: Inputs, out_root: str, reference_mode: bool = False) -> DataFrame:
+def write_department_reports(spark: SparkSession, inputs: Inputs, out_root: str, legacy: bool = False) -> DataFrame:
     """Join the employees once, write the four department reports and return their row counts."""
     employees = join_employees(inputs.call_stats, inputs.staff_profiles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = write_reports(spark, department_report_set(employees, reference_mode), out_root)
+        counts = write_reports(spark, department_report_set(employees, legacy), out_root)
     finally:
         employees.unpersist()
         release_stored()
@@ -72,12 +72,12 @@ def write_department_reports(spark: SparkSession, inputs: Inputs, out_root: str,
 
 
 def run_staff_reports(
-    spark: SparkSession, calls: str, staff: str, deals: str, out_root: str, reference_mode: bool = False
+    spark: SparkSession, calls: str, staff: str, deals: str, out_root: str, legacy: bool = False
 ) -> DataFrame:
     """The whole department reporting run from three CSV files. Returns ``report, rows``."""
     inputs = load_inputs(spark, _paths(calls, staff, deals))
     logger.info("inputs loaded; writing department reports to %s", out_root)
-    return write_department_reports(spark, inputs, out_root, reference_mode)
+    return write_department_reports(spark, inputs, out_root, legacy)
 
 
 def run_bonus_reports(spark: SparkSession, calls: str, staff: str, deals: str, out_root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str,
 
 _RUNS = {
     "staff": lambda spark, a: run_staff_reports(spark, a.calls, a.staff, a.deals, a.out),
-    "reference": lambda spark, a: run_staff_reports(spark, a.calls, a.staff, a.deals, a.out, reference_mode=True),
+    "legacy": lambda spark, a: run_staff_reports(spark, a.calls, a.staff, a.deals, a.out, legacy=True),
     "bonus": lambda spark, a: run_bonus_reports(spark, a.calls, a.staff, a.deals, a.out),
     "insights": lambda spark, a: run_extra_insights(spark, a.calls, a.staff, a.deals, a.out),
 }

@@ -183,7 +183,7 @@ def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_sellers_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The IT top 100 with the amount sorted as text, as the original job did."""
+    """The IT top 100 with the amount kept as text and sorted as text."""
     return department_reports.top_sellers(_employees(spark, tables_dir), text_order=True)
 
 
@@ -198,7 +198,7 @@ def mailing_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mailing_list_fused(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marketing addresses cleaned as the original job did, commas deleted."""
+    """Marketing addresses with every comma deleted, as the legacy report printed them."""
     return department_reports.mailing_list(_employees(spark, tables_dir), fused=True)
 
 
@@ -217,9 +217,9 @@ def best_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return department_reports.best_performers(_employees(spark, tables_dir))
 
 
-def best_performers_reference_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best performers with the original job's 0.75% threshold."""
-    return department_reports.best_performers(_employees(spark, tables_dir), reference_threshold=True)
+def best_performers_percent_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best performers with the bound compared with the percentage (0.75 means 0.75%)."""
+    return department_reports.best_performers(_employees(spark, tables_dir), percent_scale_threshold=True)
 
 
 def best_performers_exact_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The department reports built on the employee table (call counts joined to staff profiles).
 
 Every function takes DataFrames and returns a lazy DataFrame. Defaults give the documented
-intent (numeric amounts, a 75% threshold, readable addresses); parameters reproduce the original
-job's behaviour where it differed: text-sorted amounts, a 0.75% threshold and fused addresses.
+intent (numeric amounts, a 75% threshold, readable addresses); parameters reproduce the legacy
+reports where they differed: text-sorted amounts, a 0.75% threshold and fused addresses.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def top_sellers(employees: DataFrame, area: str = "IT", k: int = 100, text_order
 
     The department matches exactly (case and spaces count). Rows are ordered by amount
     descending, nulls last, then by ``id``. With ``text_order`` the amount stays text and sorts
-    as text, the way the original job sorted it, so ``9.5`` comes before ``100000.00``.
+    as text, as the legacy report sorted it, so ``9.5`` comes before ``100000.00``.
     """
     rows = filter_in(employees, "area", [area])
     if not text_order:
@@ -61,7 +61,7 @@ def mailing_list(employees: DataFrame, area: str = "Marketing", fused: bool = Fa
 
     ``zip_code`` is the leftmost zip (empty when none). ``address`` loses its zips and quotes and
     keeps street, number and city apart with ``, `` (``fused=True`` deletes the commas instead,
-    as the original job did). One row per employee row; no order, no de-duplication.
+    as the legacy report did). One row per employee row; no order, no de-duplication.
     """
     rows = filter_in(employees, "area", [area])
     address = fused_address("address") if fused else clean_address("address")
@@ -114,19 +114,19 @@ def best_performers(
     n: int = 3,
     min_share: float = 0.75,
     rounded: bool = True,
-    reference_threshold: bool = False,
+    percent_scale_threshold: bool = False,
     sales_tiebreak: bool = False,
 ) -> DataFrame:
     """The ``n`` best performers per department by share of successful calls, ties kept, with a
     share strictly above ``min_share``.
 
-    - ``rounded``: rank on the share rounded half up to two decimals (as the original job), or
+    - ``rounded``: rank on the share rounded half up to two decimals (the default), or
       on the exact fraction, so near-equal shares no longer tie.
-    - ``reference_threshold``: apply the threshold the way the original job did, to the share
+    - ``percent_scale_threshold``: compare the bound with the percentage, the share
       times 100 rounded to two decimals, which passes any share of at least 0.01.
     - ``sales_tiebreak``: break equal shares by the larger sales amount (null amounts last).
 
-    The threshold is on the ranking value (or, for the original-job threshold, a monotone
+    The threshold is on the ranking value (or, for the percent-scale threshold, a monotone
     function of it), so filtering before ranking keeps every surviving rank unchanged and shrinks
     the data that is ranked.
     """
@@ -138,7 +138,7 @@ def best_performers(
     rows = with_amount(employees).select(
         *EMPLOYEE_COLUMNS, share.alias("percentage_successful_calls")
     )
-    if reference_threshold:
+    if percent_scale_threshold:
         passes = F.round(F.col("percentage_successful_calls") * 100, 2) > F.lit(min_share)
     else:
         passes = F.col("percentage_successful_calls") > F.lit(min_share)

@@ -87,11 +87,11 @@ def test_rerun_gives_the_same_files(spark, csv_inputs, tmp_path):
     )
 
 
-def test_reference_mode_changes_the_reports(spark, csv_inputs, tmp_path):
+def test_legacy_changes_the_reports(spark, csv_inputs, tmp_path):
     normal = _run(spark, csv_inputs, tmp_path / "normal")
-    reference = _run(spark, csv_inputs, tmp_path / "reference", reference_mode=True)
-    assert reference["best_performers"] >= normal["best_performers"]
-    fused = read_report(spark, str(tmp_path / "reference"), "marketing_address_info")
+    legacy = _run(spark, csv_inputs, tmp_path / "legacy", legacy=True)
+    assert legacy["best_performers"] >= normal["best_performers"]
+    fused = read_report(spark, str(tmp_path / "legacy"), "marketing_address_info")
     assert fused.where(F.col("address").contains(",")).count() == 0
 
 

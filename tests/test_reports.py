@@ -21,8 +21,8 @@ def _row(id_, area, made, ok, amount="100.00"):
 def test_best_performers_threshold_is_75_percent(spark):
     df = _employees(spark, [_row(1, "IT", 5, 4), _row(2, "IT", 4, 3), _row(3, "IT", 2, 1)])
     assert [r["id"] for r in dr.best_performers(df).collect()] == [1]
-    # The original job compared the percentage with 0.75, which all three pass.
-    assert sorted(r["id"] for r in dr.best_performers(df, reference_threshold=True).collect()) == [1, 2, 3]
+    # Compared with the percentage, a bound of 0.75 lets all three pass.
+    assert sorted(r["id"] for r in dr.best_performers(df, percent_scale_threshold=True).collect()) == [1, 2, 3]
 
 
 def test_best_performers_rounded_ties_and_gaps(spark):
@@ -43,7 +43,7 @@ def test_best_performers_keeps_more_than_n_on_ties(spark):
 def test_best_performers_zero_calls_never_qualify(spark):
     df = _employees(spark, [_row(1, "IT", 0, 0), _row(2, "IT", 1, 0)])
     assert dr.best_performers(df).count() == 0
-    assert dr.best_performers(df, reference_threshold=True).count() == 0
+    assert dr.best_performers(df, percent_scale_threshold=True).count() == 0
 
 
 def test_best_performers_sales_tiebreak(spark):
