@@ -15,7 +15,6 @@ from callboard.operators.ranking import best_per_group, top_n_with_ties
 from callboard.operators.relational import (
     departments_of_sales,
     join_employees,
-    join_null_safe,
     join_sales,
 )
 
@@ -131,29 +130,15 @@ def department_units(deals: DataFrame, call_stats: DataFrame) -> DataFrame:
 def country_sales(deals: DataFrame) -> DataFrame:
     """Per country text (null is one row): sales, units, distinct companies and distinct callers.
 
-    The two distinct counts are computed as separate aggregations on (country, company) and
-    (country, caller), each pre-aggregated, and joined on the few countries.
+    One aggregation over one scan. Spark rewrites the two distinct counts into partial
+    aggregations on (country, company) and (country, caller) before the shuffle, so the country
+    holding a third of all sales spreads over its companies and callers.
     """
-    base = deals.groupBy("country").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units")
-    )
-    companies = (
-        deals.where(F.col("company").isNotNull())
-        .select("country", "company").distinct()
-        .groupBy("country").agg(F.count(F.lit(1)).alias("companies"))
-    )
-    callers = (
-        deals.where(F.col("caller_id").isNotNull())
-        .select("country", "caller_id").distinct()
-        .groupBy("country").agg(F.count(F.lit(1)).alias("callers"))
-    )
-    joined = join_null_safe(join_null_safe(base, companies, ["country"], "left"), callers, ["country"], "left")
-    return joined.select(
-        "country",
-        "sales",
-        "units",
-        F.coalesce("companies", F.lit(0)).cast("long").alias("companies"),
-        F.coalesce("callers", F.lit(0)).cast("long").alias("callers"),
+    return deals.groupBy("country").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.countDistinct("company").alias("companies"),
+        F.countDistinct("caller_id").alias("callers"),
     )
 
 
