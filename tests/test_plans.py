@@ -58,3 +58,47 @@ def test_best_performers_ranks_a_histogram_not_rows(spark, data_root):
     assert "WindowGroupLimit" in plan
     assert "partial_count" in plan
     assert "BroadcastHashJoin" in plan
+
+
+# Queries whose result is one global order, a global top-k, a one-row summary or a share of a
+# grand total: their single-partition step carries only the final, bounded rows.
+GLOBAL_BY_DESIGN = {
+    "sort_desc",
+    "top_k",
+    "top_sellers",
+    "top_sellers_text_order",
+    "approx_top_products",
+    "join_coverage",
+    "country_reach",
+}
+
+
+def _catalog_queries():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(catalog, inspect.isfunction)
+        if fn.__module__ == catalog.__name__ and not name.startswith("_")
+    )
+
+
+def test_no_query_funnels_rows_into_one_task(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    # The check sees a single-partition step where one exists: the one-row coverage summary.
+    assert "SinglePartition" in _plan(catalog.join_coverage(spark, tables))
+    funnels = []
+    for name in _catalog_queries():
+        if name in GLOBAL_BY_DESIGN:
+            continue
+        plan = _plan(getattr(catalog, name)(spark, tables))
+        if "SinglePartition" in plan:
+            funnels.append(name)
+    assert funnels == []
+
+
+def test_no_query_uses_row_at_a_time_python(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    for name in _catalog_queries():
+        plan = _plan(getattr(catalog, name)(spark, tables))
+        assert "BatchEvalPython" not in plan and "PythonUDF" not in plan, name
