@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.ranking import best_per_group, top_n_with_ties
+from callboard.operators.sizing import broadcast_if_small
 from callboard.operators.relational import (
     departments_of_sales,
     join_employees,
@@ -70,12 +71,19 @@ def top_products_per_country(deals: DataFrame, call_stats: DataFrame, n: int = 3
     return ranked.select("country", "area", "product_sold", "total_quantity", "rank")
 
 
-def _distinct_names(staff_profiles: DataFrame) -> DataFrame:
-    return staff_profiles.select(F.col("id").alias("__staff_id"), "name").distinct()
+def with_names(best: DataFrame, staff_profiles: DataFrame) -> DataFrame:
+    """``best`` (a few winning callers, column ``id``) with each distinct profile name of its
+    caller, or a null name when the caller has no profile.
 
-
-def _with_names(best: DataFrame, staff_profiles: DataFrame) -> DataFrame:
-    names = _distinct_names(staff_profiles)
+    The staff table is first cut to the winners' rows by a broadcast semi-join, so only those
+    rows are de-duplicated and joined; the full staff table is scanned but never shuffled.
+    """
+    winners = broadcast_if_small(best.select(F.col("id").alias("__winner")).distinct())
+    names = (
+        staff_profiles.join(winners, staff_profiles["id"] == winners["__winner"], "left_semi")
+        .select(F.col("id").alias("__staff_id"), "name")
+        .distinct()
+    )
     joined = best.join(names, best["id"] == names["__staff_id"], "left")
     return joined.drop("__staff_id")
 
@@ -93,7 +101,7 @@ def best_salesperson(deals: DataFrame, staff_profiles: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("total_quantity"))
     )
     best = best_per_group(totals, ["country"], "total_quantity")
-    return _with_names(best, staff_profiles).select("country", "id", "name", "total_quantity")
+    return with_names(best, staff_profiles).select("country", "id", "name", "total_quantity")
 
 
 def best_salesperson_per_department(deals: DataFrame, call_stats: DataFrame, staff_profiles: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def best_salesperson_per_department(deals: DataFrame, call_stats: DataFrame, sta
     )
     with_area = departments_of_sales(per_caller, call_stats).withColumnRenamed("caller_id", "id")
     best = best_per_group(with_area, ["area"], "total_quantity")
-    return _with_names(best, staff_profiles).select("area", "id", "name", "total_quantity")
+    return with_names(best, staff_profiles).select("area", "id", "name", "total_quantity")
 
 
 def department_units(deals: DataFrame, call_stats: DataFrame) -> DataFrame:

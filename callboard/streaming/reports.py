@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callboard.operators.ranking import best_per_group
 from callboard.operators.relational import departments_of_sales
+from callboard.plans.sales_reports import with_names
 from callboard.streaming.running_totals import current_totals, running_totals, write_changelog
 
 COUNTRY_PRODUCT_KEYS = ["country", "product_sold"]
@@ -66,6 +67,4 @@ def best_salesperson(spark: SparkSession, changelog: str, staff_profiles: DataFr
         "country", F.col("caller_id").alias("id"), F.col("units").alias("total_quantity")
     )
     best = best_per_group(totals, ["country"], "total_quantity")
-    names = staff_profiles.select(F.col("id").alias("__staff_id"), "name").distinct()
-    joined = best.join(names, best["id"] == names["__staff_id"], "left")
-    return joined.select("country", "id", "name", "total_quantity")
+    return with_names(best, staff_profiles).select("country", "id", "name", "total_quantity")
