@@ -120,3 +120,14 @@ def test_validation_writes_clean_rows(spark, data_root, tmp_path):
     assert sorted(map(tuple, violations.collect()), key=repr) == sorted(map(tuple, expected.violations.collect()), key=repr)
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, expected.clean.collect()), key=repr)
     assert clean.count() + violations.select("id", "area", "calls_made", "calls_successful").count() >= inputs.call_stats.count()
+
+
+def test_command_line_run(spark, csv_inputs, tmp_path):
+    from callboard.jobs.staff_reports import main
+
+    out = tmp_path / "cli"
+    main([
+        "--calls", csv_inputs["call_stats"], "--staff", csv_inputs["staff_profiles"],
+        "--deals", csv_inputs["deals"], "--out", str(out), "--run", "bonus",
+    ])
+    assert sorted(p.name for p in out.iterdir()) == sorted(BONUS_REPORT_FOLDERS)

@@ -67,3 +67,24 @@ def test_best_salesperson_stream_equals_batch(spark, data_root, tmp_path):
 
 def test_no_batch_yet_gives_empty_totals(spark, tmp_path):
     assert reports.country_product_units(spark, str(tmp_path / "never")).count() == 0
+
+
+def test_replayed_batch_after_a_stop_is_not_double_counted(spark, data_root, tmp_path):
+    deals = _deals(spark, data_root)
+    source, work = tmp_path / "source", tmp_path / "work"
+    _arrive(deals, str(source), 3, "a")
+    stream = sales_stream(spark, str(source / "a"), max_files_per_trigger=1)
+    reports.start_country_product_units(stream, str(work / "cp"), str(work / "log")).awaitTermination()
+    # A stop after the last batch's rows were written but before its commit was recorded:
+    # the test removes the commit marker it made, so the restart replays that batch.
+    commits = sorted((work / "cp" / "commits").iterdir(), key=lambda p: p.name)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    checksum = last.with_name(f".{last.name}.crc")
+    if checksum.exists():
+        checksum.unlink()
+    stream = sales_stream(spark, str(source / "a"), max_files_per_trigger=1)
+    reports.start_country_product_units(stream, str(work / "cp"), str(work / "log")).awaitTermination()
+    assert last.exists(), "the restart should have replayed and committed the batch"
+    expected = _counter(running_totals(deals, ["country", "product_sold"]))
+    assert _counter(reports.country_product_units(spark, str(work / "log"))) == expected
