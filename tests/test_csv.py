@@ -20,6 +20,7 @@ from callboard.sources import (
     write_single_csv,
 )
 
+# Names and amounts below are made up for the test.
 AWKWARD = [
     ("a, with comma", ' "quoted" ', "Zoë d'Ancona", "12525434.30"),
     ("", None, "  padded  ", ""),

@@ -59,6 +59,7 @@ def test_parse_amount_limits_decimals_when_asked(spark):
     ]
 
 
+# Addresses below are made up for the test.
 ADDRESSES = [
     # (address, zip, cleaned, fused)
     ("3011 AB, Delft", "3011 AB", "Delft", "Delft"),

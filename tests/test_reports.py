@@ -14,6 +14,7 @@ def _employees(spark, rows):
     return spark.createDataFrame(rows, EMPLOYEES)
 
 
+# Employees, names and addresses below are made up for the test.
 def _row(id_, area, made, ok, amount="100.00"):
     return (id_, area, made, ok, f"name {id_}", "1234 AB, Stad", amount)
 
