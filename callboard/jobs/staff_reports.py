@@ -3,7 +3,7 @@
 Run from a shell::
 
     python -m callboard.jobs.staff_reports --calls calls.csv --staff staff.csv \
-        --deals deals.csv --out reports/ [--run staff|legacy|bonus|insights]
+        --deals deals.csv --out reports/ [--run staff|legacy|bonus|insights|checks]
 
 or ``spark-submit callboard/jobs/staff_reports.py ...`` with the package on the Python path.
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from callboard.operators.relational import join_employees
 from callboard.operators.sizing import release_stored
-from callboard.plans import department_reports, insights, sales_reports
+from callboard.jobs import validation
+from callboard.plans import department_reports, insights, quality, sales_reports
 from callboard.session import build_session
 from callboard.sources.csv import Report, write_reports
 from callboard.sources.tables import Inputs, load_inputs
@@ -36,6 +37,8 @@ STAFF_REPORT_FOLDERS = ("it_data", "marketing_address_info", "department_breakdo
 BONUS_REPORT_FOLDERS = ("top_3_most_sold_per_department_netherlands", "best_salesperson")
 # Folder names of the further insights.
 INSIGHT_FOLDERS = ("extra_insight_one", "extra_insight_two")
+# Folder names written by the data checks.
+CHECK_FOLDERS = ("validated_call_stats", "validated_deals", "join_coverage", "duplicate_keys")
 
 
 def _paths(calls: str, staff: str, deals: str) -> dict[str, str]:
@@ -115,11 +118,44 @@ def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str,
         release_stored()
 
 
+def run_checks(spark: SparkSession, calls: str, staff: str, deals: str, out_root: str) -> DataFrame:
+    """The data checks: validation tables of call counts and sales (Parquet, partitioned into
+    clean rows and violations) and the join coverage and repeated keys as one CSV file each.
+    Returns ``report, rows``: violations per validated input and rows per CSV report."""
+    inputs = load_inputs(spark, _paths(calls, staff, deals))
+    root = out_root.rstrip("/")
+    call_violations = validation.clean_call_stats(
+        inputs.call_stats, inputs.staff_profiles, f"{root}/validated_call_stats"
+    )
+    deal_violations = validation.clean_deals(
+        inputs.deals, inputs.call_stats, inputs.staff_profiles, f"{root}/validated_deals"
+    )
+    reports = {
+        "join_coverage": Report(quality.join_coverage(inputs.call_stats, inputs.staff_profiles, inputs.deals)),
+        "duplicate_keys": Report(
+            quality.duplicate_keys(inputs.call_stats, inputs.staff_profiles, inputs.deals),
+            (F.col("table_name").asc(), F.col("id").asc()),
+        ),
+    }
+    try:
+        written = write_reports(spark, reports, out_root)
+    finally:
+        release_stored()
+    violations = [
+        df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.col("rows").cast("long").alias("rows")
+        )
+        for name, df in (("validated_call_stats", call_violations), ("validated_deals", deal_violations))
+    ]
+    return violations[0].unionByName(violations[1]).unionByName(written)
+
+
 _RUNS = {
     "staff": lambda spark, a: run_staff_reports(spark, a.calls, a.staff, a.deals, a.out),
     "legacy": lambda spark, a: run_staff_reports(spark, a.calls, a.staff, a.deals, a.out, legacy=True),
     "bonus": lambda spark, a: run_bonus_reports(spark, a.calls, a.staff, a.deals, a.out),
     "insights": lambda spark, a: run_extra_insights(spark, a.calls, a.staff, a.deals, a.out),
+    "checks": lambda spark, a: run_checks(spark, a.calls, a.staff, a.deals, a.out),
 }
 
 

@@ -131,3 +131,16 @@ def test_command_line_run(spark, csv_inputs, tmp_path):
         "--deals", csv_inputs["deals"], "--out", str(out), "--run", "bonus",
     ])
     assert sorted(p.name for p in out.iterdir()) == sorted(BONUS_REPORT_FOLDERS)
+
+
+def test_checks_run(spark, data_root, csv_inputs, tmp_path):
+    from callboard.jobs.staff_reports import CHECK_FOLDERS, run_checks
+
+    counts = _run(spark, csv_inputs, tmp_path, run=run_checks)
+    assert set(counts) == set(CHECK_FOLDERS)
+    inputs = read_inputs(spark, str(data_root / "odd"))
+    assert counts["validated_deals"] == quality.validate_deals(inputs.deals, inputs.call_stats, inputs.staff_profiles).violations.count()
+    assert counts["join_coverage"] == 1
+    assert counts["duplicate_keys"] == quality.duplicate_keys(inputs.call_stats, inputs.staff_profiles, inputs.deals).count()
+    for folder in ("join_coverage", "duplicate_keys"):
+        assert len(_data_files(tmp_path / folder)) == 1
