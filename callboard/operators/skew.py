@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 from callboard.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast, store
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number
+    (some platforms set it to ``auto``)."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(setting), 1)
+    except (TypeError, ValueError):
+        return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+
+
 def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> DataFrame:
     """Keys of ``facts`` with more than ``target_rows`` rows (default: the rows of an average
     shuffle partition), with the number of salts each needs: ``__hot_key``, ``__salts``."""
@@ -29,9 +39,9 @@ def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> Data
     )
     counts = store(counts)
     if target_rows is None:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(facts)
         total = counts.agg(F.sum("__rows")).first()[0] or 0
-        target_rows = max(total // max(partitions, 1), 1)
+        target_rows = max(total // partitions, 1)
     return counts.where(F.col("__rows") > target_rows).select(
         F.col(key).alias("__hot_key"),
         F.ceil(F.col("__rows") / F.lit(target_rows)).cast("int").alias("__salts"),
