@@ -16,6 +16,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Reports run as batch jobs; the event log, not a live web page, records their stages.
     "spark.ui.enabled": "false",
+    # Streamed totals keep one state row per key (per country and caller at most); RocksDB keeps
+    # that state on local disk instead of the heap and checkpoints only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
