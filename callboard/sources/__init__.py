@@ -8,6 +8,7 @@ from callboard.sources.csv import (
     read_report,
     read_typed_csv,
     scan_csv,
+    write_csv,
     write_reports,
     write_single_csv,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "read_table",
     "read_typed_csv",
     "scan_csv",
+    "write_csv",
     "write_reports",
     "write_single_csv",
 ]

@@ -83,6 +83,22 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return typed.select(*schema.names)
 
 
+def write_csv(
+    df: DataFrame, folder: str, order_by: Sequence[Column] | None = None, single_file: bool = True
+) -> None:
+    """Write ``df`` as CSV with a header into ``folder``, replacing what the folder held.
+
+    ``single_file`` gives one file (``write_single_csv``). Otherwise every task writes its own
+    part file, for reports that grow with the data; with ``order_by`` the rows are sorted
+    globally first, so reading the parts in name order gives the rows in order.
+    """
+    if single_file:
+        write_single_csv(df, folder, order_by)
+        return
+    out = df.orderBy(*order_by) if order_by else df
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+
+
 def write_single_csv(df: DataFrame, folder: str, order_by: Sequence[Column] | None = None) -> None:
     """Write ``df`` as exactly one CSV file with a header into ``folder``, replacing what the
     folder held. An empty ``df`` still gives a file holding the header line.
@@ -99,10 +115,12 @@ def write_single_csv(df: DataFrame, folder: str, order_by: Sequence[Column] | No
 
 @dataclass(frozen=True)
 class Report:
-    """A report to write: its rows and, when they have one, their order."""
+    """A report to write: its rows, their order when they have one, and whether it must be one
+    file (reports that grow with the data can be written as part files instead)."""
 
     rows: DataFrame
     order_by: tuple[Column, ...] | None = None
+    single_file: bool = True
 
 
 def _report_folder(root: str, name: str) -> str:
@@ -110,15 +128,16 @@ def _report_folder(root: str, name: str) -> str:
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, Report | DataFrame], root: str) -> DataFrame:
-    """Write each report to ``root/<name>`` as one CSV file with a header, leaving other folders
-    under ``root`` untouched. Returns one row per report: ``report`` (the folder name) and
-    ``rows``, the number of data lines in its file, counted by reading the file back."""
+    """Write each report to ``root/<name>`` as CSV with a header (one file unless the report says
+    otherwise), leaving other folders under ``root`` untouched. Returns one row per report:
+    ``report`` (the folder name) and ``rows``, the number of data lines written, counted by
+    reading the files back."""
     counts = None
     for name, report in reports.items():
         if isinstance(report, DataFrame):
             report = Report(report)
         folder = _report_folder(root, name)
-        write_single_csv(report.rows, folder, report.order_by)
+        write_csv(report.rows, folder, report.order_by, report.single_file)
         written = _read(spark, folder).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         row = written.select(F.lit(name).alias("report"), F.col("rows").cast("long").alias("rows"))
         counts = row if counts is None else counts.unionByName(row)

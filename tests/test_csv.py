@@ -122,3 +122,23 @@ def test_missing_input_names_the_file(spark, tmp_path):
         read_typed_csv(spark, missing, CALL_STATS)
     assert issubclass(InputMissingError, FileNotFoundError)
     assert not issubclass(InputMissingError, AnalysisException)
+
+
+def test_part_files_keep_global_order(spark, scratch):
+    from callboard.sources import write_csv
+
+    rows = spark.range(0, 5000, numPartitions=8).select((F.col("id") * 7 % 5000).alias("v"))
+    write_csv(rows, scratch, order_by=[F.col("v").desc()], single_file=False)
+    # Adaptive execution may merge small sorted partitions; any number of parts must keep order.
+    files = sorted(_data_files(scratch))
+    values = []
+    for name in files:
+        values += [int(x) for x in (Path(scratch) / name).read_text().splitlines()[1:]]
+    assert values == list(range(4999, -1, -1))
+
+
+def test_report_can_be_written_as_parts(spark, scratch):
+    reports = {"big": Report(spark.range(0, 300, numPartitions=3).toDF("n"), single_file=False)}
+    counts = {r["report"]: r["rows"] for r in write_reports(spark, reports, scratch).collect()}
+    assert counts == {"big": 300}
+    assert len(_data_files(str(Path(scratch) / "big"))) > 1
