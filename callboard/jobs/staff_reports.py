@@ -161,10 +161,11 @@ _RUNS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write the staff reports as CSV files.")
-    parser.add_argument("--calls", required=True, help="CSV file of call counts per employee")
-    parser.add_argument("--staff", required=True, help="CSV file of staff profiles")
-    parser.add_argument("--deals", required=True, help="CSV file of sales")
-    parser.add_argument("--out", required=True, help="output root; one folder per report")
+    # The --fpath_N spellings keep the legacy command line working.
+    parser.add_argument("--calls", "--fpath_1", required=True, help="CSV file of call counts per employee")
+    parser.add_argument("--staff", "--fpath_2", required=True, help="CSV file of staff profiles")
+    parser.add_argument("--deals", "--fpath_3", required=True, help="CSV file of sales")
+    parser.add_argument("--out", default="output", help="output root; one folder per report (default: output)")
     parser.add_argument("--run", choices=sorted(_RUNS), default="staff")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")

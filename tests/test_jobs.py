@@ -127,8 +127,8 @@ def test_command_line_run(spark, csv_inputs, tmp_path):
 
     out = tmp_path / "cli"
     main([
-        "--calls", csv_inputs["call_stats"], "--staff", csv_inputs["staff_profiles"],
-        "--deals", csv_inputs["deals"], "--out", str(out), "--run", "bonus",
+        "--fpath_1", csv_inputs["call_stats"], "--fpath_2", csv_inputs["staff_profiles"],
+        "--fpath_3", csv_inputs["deals"], "--out", str(out), "--run", "bonus",
     ])
     assert sorted(p.name for p in out.iterdir()) == sorted(BONUS_REPORT_FOLDERS)
 
