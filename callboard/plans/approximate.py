@@ -50,19 +50,22 @@ def approx_success_quantiles(call_stats: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def _keep_heaviest(weights: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest weight from all and keep
-    the positive rest, so at most ``counters`` keys remain."""
-    if len(weights) <= counters:
-        return weights
-    cut = weights.nlargest(counters + 1).iloc[-1]
-    reduced = weights - cut
-    return reduced[reduced > 0]
-
-
 def _summaries(counters: int):
     """A ``mapInPandas`` function giving each partition's Misra-Gries summaries of positive
-    and of negative quantities per product."""
+    and of negative quantities per product.
+
+    Everything the tasks run is defined inside this function, so Spark ships it by value and
+    the Python workers need only pandas, not this package.
+    """
+
+    def keep_heaviest(weights: pd.Series) -> pd.Series:
+        # Misra-Gries reduction: subtract the (counters+1)-th largest weight from all and keep
+        # the positive rest, so at most ``counters`` keys remain.
+        if len(weights) <= counters:
+            return weights
+        cut = weights.nlargest(counters + 1).iloc[-1]
+        reduced = weights - cut
+        return reduced[reduced > 0]
 
     def add(total: pd.Series, part: pd.Series) -> pd.Series:
         if total.empty:
@@ -79,11 +82,11 @@ def _summaries(counters: int):
             positive = add(positive, up)
             negative = add(negative, down)
             if len(positive) > 2 * counters:
-                positive = _keep_heaviest(positive, counters)
+                positive = keep_heaviest(positive)
             if len(negative) > 2 * counters:
-                negative = _keep_heaviest(negative, counters)
-        positive = _keep_heaviest(positive, counters)
-        negative = _keep_heaviest(negative, counters)
+                negative = keep_heaviest(negative)
+        positive = keep_heaviest(positive)
+        negative = keep_heaviest(negative)
         keys = positive.index.union(negative.index)
         if len(keys):
             yield pd.DataFrame(

@@ -93,3 +93,29 @@ def test_top_products_bounds_with_pruned_summaries(spark):
     deals = spark.createDataFrame(rows, "product_sold string, quantity long").repartition(6)
     got = {r["product_sold"]: r["units"] for r in approximate.approx_top_products(deals, counters=120).collect()}
     _check_top_products(rows, got)
+
+
+def test_worker_code_runs_without_this_package(tmp_path):
+    # Python workers on a cluster may not have this package installed; the summary function
+    # must travel by value and need only pandas.
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = tmp_path / "summarize.pkl"
+    payload.write_bytes(cloudpickle.dumps(approximate._summaries(3)))
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "assert 'callboard' not in sys.modules\n"
+        f"fn = pickle.loads(open({str(payload)!r}, 'rb').read())\n"
+        "batch = pd.DataFrame({'product_sold': list('aabbbcd'), 'quantity': [5, 1, 2, 2, 2, -4, 9]})\n"
+        "out = next(fn(iter([batch])))\n"
+        "print(sorted(zip(out.product_sold, out.positive, out.negative)))\n"
+    )
+    result = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True,
+        env={"PATH": "/usr/bin:/bin", "PYTHONPATH": ""}, check=False,
+    )
+    assert result.returncode == 0, result.stderr
+    assert "ModuleNotFoundError" not in result.stderr
