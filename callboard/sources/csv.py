@@ -8,6 +8,7 @@ an empty text is a quoted empty field (``""``).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -127,17 +128,34 @@ def _report_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_reports(spark: SparkSession, reports: Mapping[str, Report | DataFrame], root: str) -> DataFrame:
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Report | DataFrame], root: str, parallel: int = 4
+) -> DataFrame:
     """Write each report to ``root/<name>`` as CSV with a header (one file unless the report says
     otherwise), leaving other folders under ``root`` untouched. Returns one row per report:
     ``report`` (the folder name) and ``rows``, the number of data lines written, counted by
-    reading the files back."""
+    reading the files back.
+
+    The reports are independent Spark jobs, submitted from up to ``parallel`` driver threads so
+    that one report's single-task write overlaps the others' work. The first failure is raised
+    once every submitted write has finished.
+    """
+    reports = {name: r if isinstance(r, Report) else Report(r) for name, r in reports.items()}
+
+    def write(name: str) -> None:
+        report = reports[name]
+        write_csv(report.rows, _report_folder(root, name), report.order_by, report.single_file)
+
+    if parallel > 1 and len(reports) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallel, len(reports))) as pool:
+            for done in [pool.submit(write, name) for name in reports]:
+                done.result()
+    else:
+        for name in reports:
+            write(name)
     counts = None
-    for name, report in reports.items():
-        if isinstance(report, DataFrame):
-            report = Report(report)
+    for name in reports:
         folder = _report_folder(root, name)
-        write_csv(report.rows, folder, report.order_by, report.single_file)
         written = _read(spark, folder).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         row = written.select(F.lit(name).alias("report"), F.col("rows").cast("long").alias("rows"))
         counts = row if counts is None else counts.unionByName(row)
