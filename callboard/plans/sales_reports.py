@@ -117,13 +117,9 @@ def best_salesperson_per_department(deals: DataFrame, call_stats: DataFrame, sta
     return with_names(best, staff_profiles).select("area", "id", "name", "total_quantity")
 
 
-def department_units(deals: DataFrame, call_stats: DataFrame) -> DataFrame:
-    """Per department: sales made, units sold and distinct active callers."""
-    per_caller = (
-        deals.where(F.col("caller_id").isNotNull())
-        .groupBy("caller_id")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"))
-    )
+def department_units_from_callers(per_caller: DataFrame, call_stats: DataFrame) -> DataFrame:
+    """Per department: sales, units and callers, from per-caller totals (``caller_id``,
+    ``sales``, ``units``; one row per caller). A caller counts in each of its departments."""
     return (
         departments_of_sales(per_caller, call_stats)
         .groupBy("area")
@@ -135,6 +131,16 @@ def department_units(deals: DataFrame, call_stats: DataFrame) -> DataFrame:
     )
 
 
+def department_units(deals: DataFrame, call_stats: DataFrame) -> DataFrame:
+    """Per department: sales made, units sold and distinct active callers."""
+    per_caller = (
+        deals.where(F.col("caller_id").isNotNull())
+        .groupBy("caller_id")
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"))
+    )
+    return department_units_from_callers(per_caller, call_stats)
+
+
 def country_sales(deals: DataFrame) -> DataFrame:
     """Per country text (null is one row): sales, units, distinct companies and distinct callers.
 
@@ -168,6 +174,7 @@ __all__ = [
     "best_salesperson_per_department",
     "country_sales",
     "department_units",
+    "department_units_from_callers",
     "product_units_by_department",
     "sales_with_employee",
     "top_companies",

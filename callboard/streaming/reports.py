@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callboard.operators.ranking import best_per_group
-from callboard.operators.relational import departments_of_sales
-from callboard.plans.sales_reports import with_names
+from callboard.plans.sales_reports import department_units_from_callers, with_names
 from callboard.streaming.running_totals import current_totals, running_totals, write_changelog
 
 COUNTRY_PRODUCT_KEYS = ["country", "product_sold"]
@@ -44,15 +43,7 @@ def department_units(spark: SparkSession, changelog: str, call_stats: DataFrame)
     """Current sales, units and active callers per department, from the per-caller totals and
     the fixed call counts (a caller counts in each of its departments)."""
     per_caller = current_totals(spark, changelog, CALLER_KEYS, CALLER_SCHEMA)
-    return (
-        departments_of_sales(per_caller, call_stats)
-        .groupBy("area")
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.sum("units").alias("units"),
-            F.count(F.lit(1)).alias("callers"),
-        )
-    )
+    return department_units_from_callers(per_caller, call_stats)
 
 
 def start_country_caller_units(sales: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
