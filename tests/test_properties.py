@@ -155,3 +155,46 @@ def test_staff_lines_round_trip(spark, records):
     expected = sorted((i + 2, *record) for i, record in enumerate(records))
     assert parsed.quarantine.count() == 0
     assert got == expected
+
+
+group_values = st.lists(
+    st.tuples(st.sampled_from(["IT", "HR", "it", None]), st.one_of(st.none(), st.integers(min_value=-3, max_value=6))),
+    min_size=1,
+    max_size=150,
+)
+
+
+def _brute_rank(rows, max_rank):
+    out = []
+    for group, value in rows:
+        peers = [v for g, v in rows if g == group and v is not None]
+        better = len(peers) if value is None else sum(1 for v in peers if v > value)
+        if max_rank is None or better + 1 <= max_rank:
+            out.append((group, value, better + 1))
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(group_values, st.sampled_from([None, 1, 3]), st.sampled_from([0, 1_000_000]))
+def test_rank_within_matches_brute_force(spark, rows, max_rank, broadcast_rows):
+    from callboard.operators import rank_within
+
+    df = spark.createDataFrame(rows, "area string, v long")
+    got = rank_within(df, ["area"], "v", max_rank=max_rank, broadcast_rows=broadcast_rows)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_rank(rows, max_rank)
+
+
+@SETTINGS
+@given(group_values)
+def test_best_per_group_matches_brute_force(spark, rows):
+    from callboard.operators import best_per_group
+
+    df = spark.createDataFrame(rows, "area string, v long")
+    expected = []
+    for group, value in rows:
+        values = [v for g, v in rows if g == group and v is not None]
+        top = max(values) if values else None
+        if value == top:
+            expected.append((group, value))
+    got = sorted((tuple(r) for r in best_per_group(df, ["area"], "v").collect()), key=repr)
+    assert got == sorted(expected, key=repr)
