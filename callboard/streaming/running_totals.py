@@ -8,6 +8,11 @@ sales. The current totals are each key's row from the latest batch that changed
 
 Reports that need a distinct count or the callers' departments (which a streaming aggregation
 cannot compute) read the current per-caller totals and finish the work as a batch query.
+
+A long-running stream adds one changelog folder per micro-batch. ``compact_changelog`` writes the
+current totals as a snapshot tagged with the latest batch id (into ``<changelog>_snapshots``);
+later reads take that snapshot plus only the batches after it, so older folders are pruned from
+the read. Compact while the stream is stopped, for example after an ``availableNow`` run.
 """
 
 from __future__ import annotations
@@ -68,21 +73,64 @@ def write_changelog(
     return writer.start()
 
 
-def current_totals(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest totals per key from a changelog written by ``write_changelog``.
-
-    ``schema`` is the DDL of the key and total columns. Keys may be null; a null key is one key.
-    Empty when no batch has been written yet.
-    """
-    keys = list(keys)
+def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(f"{schema}, batch_id long").parquet(changelog)
+        return spark.read.schema(f"{schema}, batch_id long").parquet(folder)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
-            return spark.createDataFrame([], schema)
+            return None
         raise
+
+
+def snapshot_folder(changelog: str) -> str:
+    """Where ``compact_changelog`` keeps the snapshots of ``changelog``."""
+    return changelog.rstrip("/") + "_snapshots"
+
+
+def _changes_since_snapshot(spark: SparkSession, changelog: str, schema: str) -> DataFrame | None:
+    """The latest snapshot (if any) and the changelog batches after it, with ``batch_id``."""
+    log = _read_batches(spark, changelog, schema)
+    snapshots = _read_batches(spark, snapshot_folder(changelog), schema)
+    newest = snapshots.agg(F.max("batch_id")).first()[0] if snapshots is not None else None
+    if newest is None:
+        return log
+    # Only partitions after the snapshot are read; earlier batch folders are pruned.
+    rows = snapshots.where(F.col("batch_id") == F.lit(newest))
+    if log is not None:
+        rows = rows.unionByName(log.where(F.col("batch_id") > F.lit(newest)))
+    return rows
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest")
+        F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("__latest")
     )
-    return latest.select(*keys, *[F.col("__latest")[v].alias(v) for v in values])
+    return latest.select(*keys, *[F.col("__latest")[v].alias(v) for v in [*values, "batch_id"]])
+
+
+def current_totals(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The latest totals per key from a changelog written by ``write_changelog``.
+
+    ``schema`` is the DDL of the key and total columns. Keys may be null; a null key is one key.
+    Empty when no batch has been written yet.
+    """
+    keys = list(keys)
+    log = _changes_since_snapshot(spark, changelog, schema)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    return _latest(log, keys).drop("batch_id")
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> int | None:
+    """Write the current totals as a snapshot tagged with the latest batch id and return that
+    id (None when there is nothing to compact). Run it while the stream is stopped."""
+    log = _changes_since_snapshot(spark, changelog, schema)
+    if log is None:
+        return None
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    current = _latest(log, list(keys)).drop("batch_id")
+    current.write.mode("overwrite").parquet(f"{snapshot_folder(changelog)}/batch_id={newest}")
+    return newest

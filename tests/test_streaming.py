@@ -88,3 +88,30 @@ def test_replayed_batch_after_a_stop_is_not_double_counted(spark, data_root, tmp
     assert last.exists(), "the restart should have replayed and committed the batch"
     expected = _counter(running_totals(deals, ["country", "product_sold"]))
     assert _counter(reports.country_product_units(spark, str(work / "log"))) == expected
+
+
+def test_compaction_keeps_totals_and_prunes_old_batches(spark, data_root, tmp_path):
+    from callboard.streaming.running_totals import compact_changelog, current_totals
+
+    deals = _deals(spark, data_root)
+    first, second = deals.randomSplit([0.6, 0.4], seed=5)
+    source, work = tmp_path / "source", tmp_path / "work"
+    keys, schema = reports.COUNTRY_PRODUCT_KEYS, reports.COUNTRY_PRODUCT_SCHEMA
+
+    def run():
+        stream = sales_stream(spark, str(source), max_files_per_trigger=1)
+        reports.start_country_product_units(stream, str(work / "cp"), str(work / "log")).awaitTermination()
+
+    first.repartition(3).write.mode("append").parquet(str(source))
+    run()
+    snapshot_at = compact_changelog(spark, str(work / "log"), keys, schema)
+    assert snapshot_at is not None
+    assert _counter(current_totals(spark, str(work / "log"), keys, schema)) == _counter(
+        running_totals(first, keys)
+    )
+    second.repartition(2).write.mode("append").parquet(str(source))
+    run()
+    got = current_totals(spark, str(work / "log"), keys, schema)
+    assert _counter(got) == _counter(running_totals(deals, keys))
+    assert compact_changelog(spark, str(work / "log"), keys, schema) > snapshot_at
+    assert _counter(current_totals(spark, str(work / "log"), keys, schema)) == _counter(running_totals(deals, keys))
