@@ -98,6 +98,7 @@ def test_top_products_bounds_with_pruned_summaries(spark):
 def test_worker_code_runs_without_this_package(tmp_path):
     # Python workers on a cluster may not have this package installed; the summary function
     # must travel by value and need only pandas.
+    import os
     import subprocess
     import sys
 
@@ -106,16 +107,23 @@ def test_worker_code_runs_without_this_package(tmp_path):
     payload = tmp_path / "summarize.pkl"
     payload.write_bytes(cloudpickle.dumps(approximate._summaries(3)))
     script = (
-        "import pickle, sys, pandas as pd\n"
-        "assert 'callboard' not in sys.modules\n"
+        "import importlib.util, pickle, sys, pandas as pd\n"
+        "if importlib.util.find_spec('callboard') is not None: sys.exit(3)\n"
         f"fn = pickle.loads(open({str(payload)!r}, 'rb').read())\n"
         "batch = pd.DataFrame({'product_sold': list('aabbbcd'), 'quantity': [5, 1, 2, 2, 2, -4, 9]})\n"
         "out = next(fn(iter([batch])))\n"
         "print(sorted(zip(out.product_sold, out.positive, out.negative)))\n"
     )
+    # Keep the interpreter's own search path, minus any folder that holds this package.
+    kept = [
+        entry for entry in os.environ.get("PYTHONPATH", "").split(os.pathsep)
+        if entry and not os.path.isdir(os.path.join(entry, "callboard"))
+    ]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(kept)}
     result = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True,
-        env={"PATH": "/usr/bin:/bin", "PYTHONPATH": ""}, check=False,
+        [sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, env=env, check=False,
     )
+    if result.returncode == 3:
+        pytest.skip("the package is installed for every interpreter here")
     assert result.returncode == 0, result.stderr
     assert "ModuleNotFoundError" not in result.stderr
