@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from callboard.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast, store
 
 
+# Used when the session's shuffle partition setting is not a number (some platforms say "auto").
+_DEFAULT_PARTITIONS = 200
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, or the default parallelism when it is not a number
-    (some platforms set it to ``auto``)."""
+    """The session's shuffle partition count, or ``_DEFAULT_PARTITIONS`` when the setting is not
+    a number."""
     setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
     try:
         return max(int(setting), 1)
     except (TypeError, ValueError):
-        return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+        return _DEFAULT_PARTITIONS
 
 
 def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> DataFrame:

@@ -43,7 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) only have the setting.
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder (HDFS, S3, ...) for job state"
