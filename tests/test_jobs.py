@@ -144,3 +144,27 @@ def test_checks_run(spark, data_root, csv_inputs, tmp_path):
     assert counts["duplicate_keys"] == quality.duplicate_keys(inputs.call_stats, inputs.staff_profiles, inputs.deals).count()
     for folder in ("join_coverage", "duplicate_keys"):
         assert len(_data_files(tmp_path / folder)) == 1
+
+
+def test_command_runs_in_a_fresh_process(csv_inputs, tmp_path):
+    # A new process builds its own session from the recommended settings, as a user's run does.
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(filter(None, [str(repo), os.environ.get("PYTHONPATH")]))}
+    out = tmp_path / "fresh"
+    result = subprocess.run(
+        [
+            sys.executable, "-m", "callboard.jobs.staff_reports",
+            "--calls", csv_inputs["call_stats"], "--staff", csv_inputs["staff_profiles"],
+            "--deals", csv_inputs["deals"], "--out", str(out),
+        ],
+        cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600, check=False,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert sorted(p.name for p in out.iterdir()) == sorted(STAFF_REPORT_FOLDERS)
+    for folder in STAFF_REPORT_FOLDERS:
+        assert len(_data_files(out / folder)) == 1
