@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from callboard.functions.columns import ratio
 
 
-def approx_distinct_companies(deals: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_companies(deals: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per country (null is one row): exact number of sales and an estimate of the number of
-    distinct non-null companies, with ``relative_error`` standard error."""
+    distinct non-null companies, with ``relative_error`` standard error. At 1% a 10% miss is ten
+    standard errors away; the sketch stays a few kilobytes per country."""
     return deals.groupBy("country").agg(
         F.count(F.lit(1)).alias("sales"),
         F.approx_count_distinct("company", rsd=relative_error).cast("long").alias("companies"),
