@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 # The header line of a staff export.
 STAFF_HEADER = "id,name,address,sales_amount"
 
-_QUOTED = r'"(?:[^"]|"")*+"'
+# A quoted field: runs of other characters between doubled quotes, written so that the regex
+# engine loops instead of recursing per character (long fields cannot overflow its stack).
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"][^,]*+'
-_FIELD = rf"(?:{_QUOTED}|{_PLAIN}|)"
-# A line made only of well-quoted fields.
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# One field after its leading comma; applied to "," + line, so every match is non-empty.
+# One field after its leading comma; applied to "," + line, so every match is non-empty and the
+# matches are found one after another, with no repetition over the fields inside one pattern.
 _EACH_FIELD = rf",({_QUOTED}|{_PLAIN}|)(?=,|$)"
 
 QUARANTINE_REASONS = ("unbalanced_quotes", "wrong_field_count", "id_not_integer", "id_out_of_range")
@@ -52,14 +52,13 @@ def parse_staff_lines(lines: DataFrame) -> StaffLines:
     Repeated lines each give a row.
     """
     content = lines.where((F.col("line") != F.lit(STAFF_HEADER)) & ~F.col("line").rlike(r"^\s*$"))
-    fields = F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_EACH_FIELD), 1), _unquote
-    )
-    parsed = content.select(
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_EACH_FIELD), 1)
+    parsed = content.select("line_no", "line", raw.alias("__raw")).select(
         "line_no",
         "line",
-        F.col("line").rlike(_WELL_FORMED).alias("__well_formed"),
-        fields.alias("__fields"),
+        # Well quoted exactly when the fields found one after another cover the whole line.
+        (F.array_join("__raw", ",") == F.col("line")).alias("__well_formed"),
+        F.transform("__raw", _unquote).alias("__fields"),
     )
     id_text = F.col("__fields")[0]
     reason = (

@@ -65,3 +65,21 @@ def test_every_line_is_accounted_for(spark):
     }
     assert seen == {n for n, _ in LINES} - skipped
     assert seen.isdisjoint(skipped)
+
+
+def test_very_long_lines_parse_without_exhausting_the_regex_engine(spark):
+    # Made-up junk lines: long quoted runs, many escaped quotes, huge fields, many commas.
+    lines = [
+        (1, '"' * 20001),
+        (2, '1,"' + 'a""' * 20000 + ',x,y'),
+        (3, "1," + "b" * 100000 + ",c,d"),
+        (4, "," * 50000),
+        (5, '7,"' + 'q""' * 20000 + '",x,y'),
+    ]
+    parsed = parse_staff_lines(spark.createDataFrame(lines, "line_no long, line string"))
+    records = {r["line_no"]: r for r in parsed.records.collect()}
+    assert sorted(records) == [3, 5]
+    assert len(records[3]["name"]) == 100000
+    assert records[5]["name"] == 'q"' * 20000
+    reasons = {r["line_no"]: r["reason"] for r in parsed.quarantine.collect()}
+    assert reasons == {1: "unbalanced_quotes", 2: "unbalanced_quotes", 4: "wrong_field_count"}
