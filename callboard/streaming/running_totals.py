@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callboard.schemas import DEALS
-
-
-def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales read as an unbounded stream of Parquet files arriving in ``source``."""
-    reader = spark.readStream.schema(DEALS).format("parquet")
+from callboard.sources.csv import READ_OPTIONS
+
+
+def sales_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Sales read as an unbounded stream of files arriving in ``source``: Parquet, or CSV exports
+    with a header (``file_format="csv"``, read with the same options as the batch inputs, so
+    empty texts and nulls stay apart)."""
+    reader = spark.readStream.schema(DEALS).format(file_format)
+    if file_format == "csv":
+        reader = reader.options(**READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)

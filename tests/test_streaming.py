@@ -115,3 +115,14 @@ def test_compaction_keeps_totals_and_prunes_old_batches(spark, data_root, tmp_pa
     assert _counter(got) == _counter(running_totals(deals, keys))
     assert compact_changelog(spark, str(work / "log"), keys, schema) > snapshot_at
     assert _counter(current_totals(spark, str(work / "log"), keys, schema)) == _counter(running_totals(deals, keys))
+
+
+def test_csv_exports_can_feed_the_stream(spark, data_root, tmp_path):
+    from callboard.sources.csv import WRITE_OPTIONS
+
+    deals = _deals(spark, data_root)
+    deals.repartition(3).write.options(**WRITE_OPTIONS).csv(str(tmp_path / "source"))
+    stream = sales_stream(spark, str(tmp_path / "source"), max_files_per_trigger=1, file_format="csv")
+    reports.start_country_product_units(stream, str(tmp_path / "cp"), str(tmp_path / "log")).awaitTermination()
+    got = _counter(reports.country_product_units(spark, str(tmp_path / "log")))
+    assert got == _counter(running_totals(deals, ["country", "product_sold"]))
