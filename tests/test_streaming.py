@@ -126,3 +126,18 @@ def test_csv_exports_can_feed_the_stream(spark, data_root, tmp_path):
     reports.start_country_product_units(stream, str(tmp_path / "cp"), str(tmp_path / "log")).awaitTermination()
     got = _counter(reports.country_product_units(spark, str(tmp_path / "log")))
     assert got == _counter(running_totals(deals, ["country", "product_sold"]))
+
+
+def test_stream_command_runs_and_compacts(spark, data_root, tmp_path):
+    from callboard.streaming.__main__ import main
+    from callboard.streaming.running_totals import snapshot_folder
+
+    deals = _deals(spark, data_root)
+    deals.repartition(2).write.parquet(str(tmp_path / "source"))
+    log = str(tmp_path / "log")
+    args = ["country_product_units", "--source", str(tmp_path / "source"), "--checkpoint", str(tmp_path / "cp"),
+            "--changelog", log, "--max-files", "1", "--compact"]
+    assert main(args) == 0
+    assert _counter(reports.country_product_units(spark, log)) == _counter(running_totals(deals, ["country", "product_sold"]))
+    assert any(p.name.startswith("batch_id=") for p in (tmp_path / "log_snapshots").iterdir())
+    assert snapshot_folder(log).endswith("log_snapshots")
