@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,13 @@ def load_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
     absent = [name for name in INPUT_SCHEMAS if name not in paths]
     if absent:
         raise ValueError(f"no path given for inputs {absent}")
-    return Inputs(
-        **{name: read_typed_csv(spark, paths[name], schema) for name, schema in INPUT_SCHEMAS.items()}
-    )
+    # Each file's header is read by a small Spark job; the three are independent.
+    with ThreadPoolExecutor(max_workers=len(INPUT_SCHEMAS)) as pool:
+        futures = {
+            name: pool.submit(read_typed_csv, spark, paths[name], schema)
+            for name, schema in INPUT_SCHEMAS.items()
+        }
+        return Inputs(**{name: future.result() for name, future in futures.items()})
 
 
 def input_row_counts(inputs: Inputs) -> DataFrame:
