@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm import language, packing, simhash
+from callboard.llm import embeddings, language, packing, simhash
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash of four-word shingles and its group of documents within 4 bits."""
     found = simhash.near_duplicates(read(spark, tables, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links of cosine 0.9 or more, its group and whether it is the one to keep."""
+    return embeddings.near_duplicates(read(spark, tables, "embeddings"), threshold=0.9)
