@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm import embeddings, language, packing, simhash
+from callboard.llm import decontamination, embeddings, language, packing, secrets, simhash
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -46,3 +46,27 @@ def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every embedding's links of cosine 0.9 or more, its group and whether it is the one to keep."""
     return embeddings.near_duplicates(read(spark, tables, "embeddings"), threshold=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The benchmark items found in each document, with their place and share of equal words."""
+    return decontamination.find_leaks(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def equals(value: str):
+    return lambda element: element == value
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """How many secrets of each known form a document holds, a digest of their places, and all places."""
+    found = secrets.find_secrets(read(spark, tables, "documents"))
+    written = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, equals(kind))).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join(F.transform(known, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", written), ",").alias("spans"),
+    )
