@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -57,6 +58,8 @@ def predict(
 ) -> DataFrame:
     """``doc_id, lang_pred, score`` for every document; only its text is looked at.
 
+    ``id_col`` may be of any type, also a struct of the whole row.
+
     ``score`` is the cosine with the chosen prototype, 0 where it is negative. Null texts, texts
     without a letter and all texts if there is no prototype are ``und`` with score 0. Equal cosines
     go to the language first in the alphabet.
@@ -81,8 +84,9 @@ def predict(
             columns = [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    schema = StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema)
 
 
 class Letters:
