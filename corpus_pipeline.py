@@ -37,7 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
     found = secrets.find_secrets(docs.select(F.struct("*").alias("row"), F.col("text")), id_col="row")
-    return columns_of(docs, found, text=secrets.redacted(F.col("doc_id")["text"], F.col("spans")))
+    found = found.withColumnRenamed("spans", "secret spans")
+    return columns_of(docs, found, text=lambda row: secrets.redacted(row["text"], F.col("secret spans")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,13 @@ STAGES = [
 
 
 def columns_of(docs: DataFrame, found: DataFrame, **changed) -> DataFrame:
-    """The columns of ``docs`` from the whole rows that ``found`` carries as its ``doc_id``."""
-    return found.select(*(changed.get(name, F.col("doc_id")[name]).alias(name) for name in docs.columns))
+    """The columns of ``docs`` from the whole rows that ``found`` carries as its ``doc_id``.
+
+    ``changed`` maps a column's name to a function that makes it anew from the row.
+    """
+    row = F.col("whole row")
+    columns = [(changed[name](row) if name in changed else row[name]).alias(name) for name in docs.columns]
+    return found.withColumnRenamed("doc_id", "whole row").select(*columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
