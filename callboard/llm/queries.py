@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm import decontamination, embeddings, language, packing, secrets, simhash
+from callboard.llm import decontamination, embeddings, language, ngram_scores, packing, secrets, simhash
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(known, written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"),
     )
+
+
+def wording_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's bigram score with stupid backoff against the rest of the corpus."""
+    return ngram_scores.score_documents(read(spark, tables, "documents"))
