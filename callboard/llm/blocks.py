@@ -43,12 +43,14 @@ def ask(blocks: DataFrame, buckets: int, question: Callable, *given: DataFrame)
         hashes, numbers = question(rows["doc_id"].to_numpy(), rows["text"], *extra)
         edges = np.searchsorted(hashes, bucket_edges(buckets))
         full = np.flatnonzero(np.diff(edges))
-        cut = lambda values: [values[edges[k] : edges[k + 1]].tobytes() for k in full]
+        gaps = np.diff(hashes, prepend=np.uint64(0))
+        gaps[edges[full]] = hashes[edges[full]]
+        cut = lambda values: [pack(values[edges[k] : edges[k + 1]]) for k in full]
         return pa.table(
             {
                 "block": pa.array([rows["block"][0].as_py()] * len(full), pa.int32()),
                 "bucket": pa.array(full, pa.int32()),
-                "hashes": pa.array(cut(hashes), pa.binary()),
+                "hashes": pa.array(cut(gaps), pa.binary()),
                 "numbers": pa.array(cut(numbers), pa.binary()),
             }
         )
@@ -63,15 +65,15 @@ def answer(questions: DataFrame, combine: np.ufunc) -> DataFrame:
     """``block, bucket, numbers``: for each hash asked about, all blocks' numbers combined."""
 
     def run(messages: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(messages["hashes"].to_pylist()), dtype=np.uint64)
-        numbers = np.frombuffer(b"".join(messages["numbers"].to_pylist()), dtype="<i8")
+        hashes = np.concatenate([np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in messages["hashes"].to_pylist()])
+        numbers = np.concatenate([unpack(part) for part in messages["numbers"].to_pylist()]).view(np.int64)
         order = np.argsort(hashes, kind="stable")
         new = np.concatenate([[True], np.diff(hashes[order]) != 0])
         totals = combine.reduceat(numbers[order], np.flatnonzero(new))
         result = np.empty(len(hashes), dtype="<i8")
         result[order] = totals[np.cumsum(new) - 1]
         ends = np.cumsum([len(message.as_py()) // 8 for message in messages["hashes"]]).tolist()
-        parts = [result[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
+        parts = [pack(result[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.table({"block": messages["block"], "bucket": messages["bucket"], "numbers": pa.array(parts, pa.binary())})
 
     return questions.groupBy("bucket").applyInArrow(run, "block int, bucket int, numbers binary")
@@ -89,7 +91,21 @@ def finish(blocks: DataFrame, answers: DataFrame, use: Callable, schema: str) ->
 def joined(answers: pa.Table) -> np.ndarray:
     """A block's answers in the order of its hashes."""
     parts = answers.sort_by("bucket")["numbers"].to_pylist()
-    return np.frombuffer(b"".join(parts), dtype="<i8")
+    return np.concatenate([unpack(part) for part in parts] or [np.zeros(0, np.uint64)]).view(np.int64)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second and so on.
+
+    Sorted hashes go as gaps. The high bytes of gaps and small numbers are all zero, and Spark's
+    compression of shuffled data leaves next to nothing of them.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
 def bucket_edges(buckets: int) -> np.ndarray:
@@ -146,6 +162,30 @@ class Hasher:
         return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
 
 
+def window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """Where a value is the smallest of some ``window`` values in a row.
+
+    Every such window has one, and it depends on the values in the window alone, so equal
+    stretches of different documents have it at the same place.
+    """
+    if len(values) < window:
+        return np.zeros(0, dtype=np.int64)
+    smallest = sliding(np.minimum, values, window)
+    padding = np.zeros(window - 1, dtype=values.dtype)
+    largest = sliding(np.maximum, np.concatenate([padding, smallest, padding]), window)
+    return np.flatnonzero(largest == values)
+
+
+def sliding(choose: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``window`` values in a row of the last axis."""
+    done = 1
+    while done < window:
+        step = min(done, window - done)
+        values = choose(values[..., :-step], values[..., step:])
+        done += step
+    return values
+
+
 def documents(ids: np.ndarray, texts: pa.ChunkedArray) -> Iterator[tuple[int, bytes]]:
     for doc_id, text in zip(ids.tolist(), texts, strict=True):
         yield doc_id, text.as_py().encode()

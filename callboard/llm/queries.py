@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm import decontamination, embeddings, language, ngram_scores, packing, secrets, simhash
+from callboard.llm import (
+    decontamination,
+    embeddings,
+    language,
+    ngram_scores,
+    packing,
+    passages,
+    repeated_text,
+    secrets,
+    simhash,
+)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -75,3 +85,14 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def wording_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's bigram score with stupid backoff against the rest of the corpus."""
     return ngram_scores.score_documents(read(spark, tables, "documents"))
+
+
+def first_occurrences(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 50-byte stretches that earlier ones have."""
+    found = repeated_text.remove_repeats(read(spark, tables, "documents"), length=50, digest=True)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def passage_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """The passages to remove from documents because an earlier document has them too."""
+    return passages.repeated_passages(read(spark, tables, "documents"))
