@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.operators.relational import join_employees
-from callboard.operators.sizing import release_stored
 from callboard.jobs import validation
 from callboard.plans import department_reports, insights, quality, sales_reports
 from callboard.session import build_session
@@ -70,7 +69,6 @@ def write_department_reports(spark: SparkSession, inputs: Inputs, out_root: str,
         counts = write_reports(spark, department_report_set(employees, legacy), out_root)
     finally:
         employees.unpersist()
-        release_stored()
     return counts
 
 
@@ -93,10 +91,7 @@ def run_bonus_reports(spark: SparkSession, calls: str, staff: str, deals: str, o
         ),
         "best_salesperson": Report(sales_reports.best_salesperson(inputs.deals, inputs.staff_profiles)),
     }
-    try:
-        return write_reports(spark, reports, out_root)
-    finally:
-        release_stored()
+    return write_reports(spark, reports, out_root)
 
 
 def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str, out_root: str) -> DataFrame:
@@ -112,15 +107,12 @@ def run_extra_insights(spark: SparkSession, calls: str, staff: str, deals: str,
             (F.col("units").desc_nulls_last(), F.col("country").asc_nulls_last()),
         ),
     }
-    try:
-        return write_reports(spark, reports, out_root)
-    finally:
-        release_stored()
+    return write_reports(spark, reports, out_root)
 
 
 def run_checks(spark: SparkSession, calls: str, staff: str, deals: str, out_root: str) -> DataFrame:
-    """The data checks: validation tables of call counts and sales (Parquet, partitioned into
-    clean rows and violations) and the join coverage and repeated keys as one CSV file each.
+    """The data checks: validation tables of call counts and sales (Parquet, clean rows and
+    violations apart) and the join coverage and repeated keys as one CSV file each.
     Returns ``report, rows``: violations per validated input and rows per CSV report."""
     inputs = load_inputs(spark, _paths(calls, staff, deals))
     root = out_root.rstrip("/")
@@ -137,10 +129,7 @@ def run_checks(spark: SparkSession, calls: str, staff: str, deals: str, out_root
             (F.col("table_name").asc(), F.col("id").asc()),
         ),
     }
-    try:
-        written = write_reports(spark, reports, out_root)
-    finally:
-        release_stored()
+    written = write_reports(spark, reports, out_root)
     violations = [
         df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.col("rows").cast("long").alias("rows")

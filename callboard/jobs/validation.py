@@ -1,54 +1,40 @@
 """Validation runs: flag rule violations and write the clean rows to their own table.
 
-One pass over the inputs writes a Parquet table partitioned by ``status``: ``status=clean``
-holds the rows breaking no rule (the table the reports can read) and ``status=violation`` one
-row per row and broken rule. The violations are then read back from that table, so review
-queries never recompute the checks. Overwriting replaces the whole table, so a rerun after a
-stop leaves it complete.
+Each run writes two Parquet tables side by side: ``clean`` holds the rows breaking no rule, with
+exactly the input's columns, so the reports can read it; ``violations`` has one row per row and
+broken rule. Both are replaced as a whole, so a rerun after a stop leaves them complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 
-from callboard.operators.sizing import release_stored
 from callboard.plans.quality import Validation, validate_call_stats, validate_deals
 
 
-def _write(result: Validation, folder: str) -> StructType:
-    labelled = result.labelled.withColumn(
-        "status", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("violation"))
-    )
-    try:
-        labelled.write.mode("overwrite").partitionBy("status").parquet(folder)
-    finally:
-        release_stored()
-    return StructType([*result.labelled.schema.fields, StructField("status", StringType())])
-
+def clean_folder(folder: str) -> str:
+    """Where a validation run into ``folder`` puts the clean rows."""
+    return f"{folder.rstrip('/')}/clean"
 
-def _read(spark: SparkSession, folder: str, schema: StructType, status: str) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(folder).where(F.col("status") == F.lit(status))
-    return rows.drop("status")
 
-
-def read_clean(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The clean rows of a validation table written by this module (``schema``: the columns of
-    the validated input)."""
-    full = StructType([*schema.fields, StructField("rule", StringType()), StructField("status", StringType())])
-    return _read(spark, folder, full, "clean").drop("rule")
+def _write(result: Validation, folder: str) -> DataFrame:
+    """Write both tables from one pass over the inputs and return the violations as written."""
+    violations = f"{folder.rstrip('/')}/violations"
+    result.flagged.persist(StorageLevel.DISK_ONLY)
+    try:
+        result.clean.write.mode("overwrite").parquet(clean_folder(folder))
+        result.violations.write.mode("overwrite").parquet(violations)
+    finally:
+        result.flagged.unpersist()
+    return result.flagged.sparkSession.read.schema(result.violations.schema).parquet(violations)
 
 
 def clean_call_stats(call_stats: DataFrame, staff_profiles: DataFrame, folder: str) -> DataFrame:
-    """Validate call counts into the table at ``folder`` and return the violations."""
-    result = validate_call_stats(call_stats, staff_profiles)
-    schema = _write(result, folder)
-    return _read(call_stats.sparkSession, folder, schema, "violation")
+    """Validate call counts into the tables under ``folder`` and return the violations."""
+    return _write(validate_call_stats(call_stats, staff_profiles), folder)
 
 
 def clean_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: DataFrame, folder: str) -> DataFrame:
-    """Validate sales into the table at ``folder`` and return the violations."""
-    result = validate_deals(deals, call_stats, staff_profiles)
-    schema = _write(result, folder)
-    return _read(deals.sparkSession, folder, schema, "violation")
+    """Validate sales into the tables under ``folder`` and return the violations."""
+    return _write(validate_deals(deals, call_stats, staff_profiles), folder)

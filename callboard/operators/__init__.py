@@ -20,17 +20,13 @@ from callboard.operators.relational import (
     rename_columns,
     select_columns,
 )
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast, release_stored, store
 from callboard.operators.skew import hot_keys, skew_join
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
     "best_per_group",
-    "broadcast_if_small",
     "caller_departments",
     "departments_of_sales",
     "filter_in",
-    "fits_broadcast",
     "hot_keys",
     "filter_threshold",
     "group_rate",
@@ -39,12 +35,10 @@ __all__ = [
     "join_null_safe",
     "join_sales",
     "rank_within",
-    "release_stored",
     "rename_columns",
     "select_columns",
     "skew_join",
     "sort_desc",
-    "store",
     "top_k",
     "top_k_per_group",
     "top_n_with_ties",

@@ -3,8 +3,8 @@
 Departments are few and one may hold a large share of all employees, so ranking raw rows with
 a window partitioned by department would send each department to a single task. ``rank_within``
 instead ranks the department's *distinct values*: it counts rows per (group, value) with a
-partial aggregation, ranks that small histogram, and joins the ranks back to the rows. The rows
-never leave their partitions when the histogram is broadcast, and no group meets in one task.
+partial aggregation, ranks that small histogram, and joins the ranks back to the rows. No group
+meets in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.operators.relational import join_null_safe
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, store
 
 _VALUE = "__rank_value"
 
@@ -35,7 +34,6 @@ def rank_within(
     descending: bool = True,
     max_rank: int | None = None,
     rank_col: str = "rank",
-    broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add SQL ``RANK`` of ``value`` within ``groups`` and optionally keep ``rank <= max_rank``.
 
@@ -46,12 +44,11 @@ def rank_within(
     Plan: (1) rows per (group, value), aggregated before the shuffle; (2) a window over those
     distinct values only, cut to the first ``max_rank`` values per group before the shuffle;
     (3) a running sum of row counts gives each value's rank; (4) a join back on (group, value),
-    broadcast when the ranked histogram is small.
+    which adaptive execution turns into a broadcast when the ranked histogram is small in bytes.
+    The input is evaluated twice; persist it first if it is costly.
     """
     groups = list(groups)
-    # The rows are read twice (histogram, then join back); storing them avoids recomputing
-    # the joins or aggregations that produced them. A stored input is reused as it is.
-    keyed = store(df).withColumn(_VALUE, _as_col(value))
+    keyed = df.withColumn(_VALUE, _as_col(value))
     hist = keyed.groupBy(*groups, _VALUE).agg(F.count(F.lit(1)).alias("__rows"))
     window = Window.partitionBy(*groups).orderBy(_order(F.col(_VALUE), descending))
     if max_rank is not None:
@@ -69,7 +66,6 @@ def rank_within(
     )
     if max_rank is not None:
         ranked = ranked.where(F.col(rank_col) <= max_rank)
-    ranked = broadcast_if_small(ranked, broadcast_rows)
     return join_null_safe(keyed, ranked, [*groups, _VALUE]).drop(_VALUE)
 
 
@@ -94,14 +90,10 @@ def top_n_with_ties(
 def best_per_group(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Keep every row whose ``value`` equals the largest of its group (ties kept).
 
-    A null loses to any number; when a group has only nulls they all tie. The per-group maximum
-    is a partial aggregation, so a group holding a third of the rows costs one row per
-    partition, and the maxima are joined back by broadcast when they are few.
+    A null loses to any number; when a group has only nulls they all tie. Spark cuts each group
+    to its best rows in every partition before the shuffle, so a large group sends few.
     """
-    groups = list(groups)
-    df = store(df)
-    maxima = df.groupBy(*groups).agg(F.max(value).alias(value))
-    return join_null_safe(df, broadcast_if_small(maxima), [*groups, value], how="left_semi")
+    return top_n_with_ties(df, groups, value, n=1, rank_col="__rank").drop("__rank")
 
 
 def sort_desc(df: DataFrame, value: str | Column, tie_break: Sequence[str | Column] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.sizing import broadcast_if_small
 from callboard.operators.skew import skew_join
 
 
@@ -98,8 +97,7 @@ def departments_of_sales(sales_summary: DataFrame, call_stats: DataFrame, caller
     ``sales_summary`` should already be grouped by caller (and any other keys), so that the busy
     caller is one row per key, not a tenth of all sales, when it meets the join. Rows whose
     caller has no call counts drop; a caller with several departments appears once in each.
-    The department table is broadcast only when its row count is small enough.
     """
-    areas = broadcast_if_small(caller_departments(call_stats).withColumnRenamed("id", "__caller"))
+    areas = caller_departments(call_stats).withColumnRenamed("id", "__caller")
     joined = sales_summary.join(areas, sales_summary[caller_col] == areas["__caller"], "inner")
     return joined.drop("__caller")

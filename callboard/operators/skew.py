@@ -1,14 +1,13 @@
 """An equi-join that spreads hot keys over several tasks.
 
 Sales are skewed: one caller makes about a tenth of them. A sort-merge join on the caller sends
-all of that caller's sales to one task. ``skew_join`` finds the keys holding more rows than an
-average shuffle partition (fewer such keys than partitions can exist, so the list is small and
-safe to broadcast), spreads each hot key's fact rows over ``ceil(rows / target)`` salt values
-and copies only those keys' dimension rows once per salt. Other keys join as usual.
+all of that caller's sales to one task. ``skew_join`` finds the keys holding more rows than one
+task should read, spreads each such key's fact rows over ``ceil(rows / target)`` salt values and
+copies only those keys' dimension rows once per salt. Other keys join as usual, and rows without a
+key, which never match, are spread over all tasks.
 
 The salt is the row's position modulo the key's salt count, so even a hot key made of identical
-copies spreads evenly. Positions can differ when a task is rerun; Spark then reruns the whole
-dependent stage, so no row is lost or joined twice.
+copies spreads evenly.
 """
 
 from __future__ import annotations
@@ -16,36 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast, store
+#: Rows of one key that a single task may join.
+TARGET_ROWS = 1_000_000
+#: Salts for rows whose key is null.
+NULL_SALTS = 4096
 
 
-# Used when the session's shuffle partition setting is not a number (some platforms say "auto").
-_DEFAULT_PARTITIONS = 200
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, or ``_DEFAULT_PARTITIONS`` when the setting is not
-    a number."""
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(int(setting), 1)
-    except (TypeError, ValueError):
-        return _DEFAULT_PARTITIONS
-
-
-def hot_keys(facts: DataFrame, key: str, target_rows: int | None = None) -> DataFrame:
-    """Keys of ``facts`` with more than ``target_rows`` rows (default: the rows of an average
-    shuffle partition), with the number of salts each needs: ``__hot_key``, ``__salts``."""
+def hot_keys(facts: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Keys of ``facts`` with more than ``target_rows`` rows, with the number of salts each needs:
+    ``__hot_key``, ``__salts``. There is at most one per ``target_rows`` rows."""
     counts = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__rows"))
     )
-    counts = store(counts)
-    if target_rows is None:
-        partitions = _shuffle_partitions(facts)
-        total = counts.agg(F.sum("__rows")).first()[0] or 0
-        target_rows = max(total // partitions, 1)
     return counts.where(F.col("__rows") > target_rows).select(
         F.col(key).alias("__hot_key"),
         F.ceil(F.col("__rows") / F.lit(target_rows)).cast("int").alias("__salts"),
@@ -58,23 +41,21 @@ def skew_join(
     fact_key: str,
     dim_key: str,
     how: str = "inner",
-    target_rows: int | None = None,
-    broadcast_rows: int = BROADCAST_MAX_ROWS,
+    target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
     """``facts`` joined to ``dims`` on ``facts[fact_key] == dims[dim_key]`` (``inner`` or
     ``left``), with hot fact keys salted. Returns the fact columns, then the dimension columns.
 
-    When ``dims`` has at most ``broadcast_rows`` rows it is broadcast and no salting is needed.
+    The hot keys are broadcast: a million of them stand for a million times ``target_rows`` rows.
+    The join itself is left to adaptive execution, which broadcasts ``dims`` if its bytes are few.
     """
-    dims, is_small = fits_broadcast(dims, broadcast_rows)
-    if is_small:
-        return facts.join(dims, facts[fact_key] == dims[dim_key], how)
     hot = F.broadcast(hot_keys(facts, fact_key, target_rows))
+    position = F.monotonically_increasing_id()
     salted_facts = facts.join(hot, facts[fact_key] == hot["__hot_key"], "left").select(
         *[facts[c] for c in facts.columns],
-        F.when(
-            hot["__salts"].isNotNull(), F.pmod(F.monotonically_increasing_id(), hot["__salts"])
-        ).otherwise(F.lit(0)).cast("int").alias("__fact_salt"),
+        F.when(facts[fact_key].isNull(), F.pmod(position, F.lit(NULL_SALTS)))
+        .when(hot["__salts"].isNotNull(), F.pmod(position, hot["__salts"]))
+        .otherwise(F.lit(0)).cast("int").alias("__fact_salt"),
     )
     copies = F.when(hot["__salts"].isNotNull(), F.sequence(F.lit(0), hot["__salts"] - 1)).otherwise(
         F.array(F.lit(0))

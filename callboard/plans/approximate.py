@@ -4,17 +4,12 @@
   sketch per group merged across partitions.
 - Quantiles of the success share per department: Greenwald-Khanna summaries
   (``percentile_approx``), also merged partially before the shuffle.
-- Best-selling products: weighted Misra-Gries summaries. Each partition keeps at most
-  ``2 * counters`` products; the summaries are added up per product with an ordinary grouped
-  sum. Every estimate is within W / (counters + 1) of the exact total, W being the summed
-  absolute quantity (Agarwal et al., "Mergeable Summaries", PODS 2012).
+- Best-selling products: a grouped sum. Spark combines each partition's sales per product before
+  the shuffle and the set of products hardly grows, so nothing need be estimated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,70 +46,11 @@ def approx_success_quantiles(call_stats: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def _summaries(counters: int):
-    """A ``mapInPandas`` function giving each partition's Misra-Gries summaries of positive
-    and of negative quantities per product.
-
-    Everything the tasks run is defined inside this function, so Spark ships it by value and
-    the Python workers need only pandas, not this package.
-    """
-
-    def keep_heaviest(weights: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (counters+1)-th largest weight from all and keep
-        # the positive rest, so at most ``counters`` keys remain.
-        if len(weights) <= counters:
-            return weights
-        cut = weights.nlargest(counters + 1).iloc[-1]
-        reduced = weights - cut
-        return reduced[reduced > 0]
-
-    def add(total: pd.Series, part: pd.Series) -> pd.Series:
-        if total.empty:
-            return part
-        return pd.concat([total, part]).groupby(level=0).sum()
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        positive = pd.Series(dtype="int64")
-        negative = pd.Series(dtype="int64")
-        for batch in batches:
-            quantity = batch["quantity"]
-            up = batch[quantity > 0].groupby("product_sold")["quantity"].sum()
-            down = (-batch.loc[quantity < 0, "quantity"]).groupby(batch.loc[quantity < 0, "product_sold"]).sum()
-            positive = add(positive, up)
-            negative = add(negative, down)
-            if len(positive) > 2 * counters:
-                positive = keep_heaviest(positive)
-            if len(negative) > 2 * counters:
-                negative = keep_heaviest(negative)
-        positive = keep_heaviest(positive)
-        negative = keep_heaviest(negative)
-        keys = positive.index.union(negative.index)
-        if len(keys):
-            yield pd.DataFrame(
-                {
-                    "product_sold": keys.astype(str),
-                    "positive": positive.reindex(keys, fill_value=0).astype("int64").to_numpy(),
-                    "negative": negative.reindex(keys, fill_value=0).astype("int64").to_numpy(),
-                }
-            )
+def approx_top_products(deals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling products by summed quantity, with their units.
 
-    return summarize
-
-
-def approx_top_products(deals: DataFrame, k: int = 10, counters: int = 200) -> DataFrame:
-    """An estimate of the ``k`` best-selling products by summed quantity, with their units.
-
-    Rows need a product and a quantity. Memory per task is bounded by ``counters`` whatever
-    the number of products; the merged estimates are within W / (counters + 1) of the exact
-    totals (W: the summed absolute quantities), and the ``k`` largest estimates are returned.
+    Rows need a product and a quantity.
     """
-    rows = deals.where(F.col("product_sold").isNotNull() & F.col("quantity").isNotNull()).select(
-        "product_sold", "quantity"
-    )
-    summaries = rows.mapInPandas(
-        _summaries(counters), "product_sold string, positive long, negative long"
-    )
-    merged = summaries.groupBy("product_sold").agg(
-        (F.sum("positive") - F.sum("negative")).alias("units")
-    )
-    return merged.orderBy(F.col("units").desc(), F.col("product_sold")).limit(k)
+    rows = deals.where(F.col("product_sold").isNotNull() & F.col("quantity").isNotNull())
+    totals = rows.groupBy("product_sold").agg(F.sum("quantity").alias("units"))
+    return totals.orderBy(F.col("units").desc(), F.col("product_sold")).limit(k)

@@ -288,6 +288,16 @@ def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.country_sales(read_table(spark, tables_dir, "deals"))
 
 
+def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies buying in several countries or from several callers."""
+    return sales_reports.repeat_customers(read_table(spark, tables_dir, "deals"))
+
+
+def units_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and units per country and age band."""
+    return sales_reports.units_by_age_band(read_table(spark, tables_dir, "deals"))
+
+
 def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten companies buying the most units per country."""
     return sales_reports.top_companies(read_table(spark, tables_dir, "deals"))
@@ -334,7 +344,7 @@ def approx_success_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated ten best-selling products with their units."""
+    """The ten best-selling products with their units."""
     return approximate.approx_top_products(read_table(spark, tables_dir, "deals"))
 
 

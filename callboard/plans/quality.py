@@ -11,24 +11,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.sizing import broadcast_if_small
 from callboard.operators.skew import skew_join
+from callboard.plans.sales_reports import MAX_AGE
 
 CALL_STATS_COLUMNS = ["id", "area", "calls_made", "calls_successful"]
 DEALS_COLUMNS = ["id", "caller_id", "company", "recipient", "age", "country", "product_sold", "quantity"]
 
-# Oldest plausible age of a person reached by a call; above it the age is a typing error.
-MAX_AGE = 130
-
 
 class Validation(NamedTuple):
-    """The result of a validation: rule violations, the rows that broke no rule, and both in
-    one frame (``labelled``: every violation with its rule, every clean row once with a null
-    rule) for writing them in a single pass."""
+    """The result of a validation: rule violations, the rows that broke no rule, and the checked
+    rows (``flagged``) that both are read from, to persist while both are written."""
 
     violations: DataFrame
     clean: DataFrame
-    labelled: DataFrame
+    flagged: DataFrame
 
 
 def _flag(df: DataFrame, rules: dict[str, Column], columns: list[str]) -> Validation:
@@ -40,8 +36,7 @@ def _flag(df: DataFrame, rules: dict[str, Column], columns: list[str]) -> Valida
     flagged = df.withColumn("__broken", broken)
     violations = flagged.select(*columns, F.explode("__broken").alias("rule"))
     clean = flagged.where(F.size("__broken") == 0).select(*columns)
-    labelled = flagged.select(*columns, F.explode_outer("__broken").alias("rule"))
-    return Validation(violations, clean, labelled)
+    return Validation(violations, clean, flagged)
 
 
 def _id_copies(df: DataFrame, key: str = "id") -> DataFrame:
@@ -79,14 +74,14 @@ def validate_deals(deals: DataFrame, call_stats: DataFrame, staff_profiles: Data
     ``country_missing``, ``age_impossible`` (below 0 or above 130) and ``id_repeated``.
 
     Known callers are the distinct ids of both employee tables; that set grows with the staff,
-    not with sales, and is broadcast while it is small; beyond that the busy caller's rows are
-    salted over several tasks (``skew_join``).
+    not with sales. The busy caller's rows and those without a caller are spread over several
+    tasks (``skew_join``).
     """
     known = (
         call_stats.select("id").union(staff_profiles.select("id")).distinct()
         .withColumnRenamed("id", "__known_id")
     )
-    repeated = broadcast_if_small(_id_copies(deals).where(F.col("__copies") > 1))
+    repeated = _id_copies(deals).where(F.col("__copies") > 1)
     rows = skew_join(deals, known, "caller_id", "__known_id", how="left")
     rows = rows.join(repeated, "id", "left")
     caller, quantity, age = F.col("caller_id"), F.col("quantity"), F.col("age")
@@ -148,13 +143,11 @@ def repeated_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
     ``versions`` (distinct rows with the key, nulls equal to nulls; 1 means pure repeats).
 
     Rows per key are counted first, a narrow aggregation of one column. Only the rows of
-    repeated keys, found by a semi-join (broadcast while the repeated keys are few), are then
+    repeated keys, found by a semi-join, are then
     compared column by column. Both aggregations combine partially before their shuffle, so a
     heavily repeated key costs one row per partition.
     """
-    copies = broadcast_if_small(
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    )
+    copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     repeated_rows = df.join(copies.select(key), key, "left_semi")
     versions = (
         repeated_rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.ranking import best_per_group, top_n_with_ties
-from callboard.operators.sizing import broadcast_if_small
 from callboard.operators.relational import (
     departments_of_sales,
     join_employees,
     join_sales,
 )
 
+# Oldest plausible age of a person reached by a call; above it the age is a typing error.
+MAX_AGE = 130
+
 DEALS_COLUMNS = ["id", "caller_id", "company", "recipient", "age", "country", "product_sold", "quantity"]
 
 
@@ -75,10 +77,10 @@ def with_names(best: DataFrame, staff_profiles: DataFrame) -> DataFrame:
     """``best`` (a few winning callers, column ``id``) with each distinct profile name of its
     caller, or a null name when the caller has no profile.
 
-    The staff table is first cut to the winners' rows by a broadcast semi-join, so only those
-    rows are de-duplicated and joined; the full staff table is scanned but never shuffled.
+    The staff table is first cut to the winners' rows by a semi-join, so only those rows are
+    de-duplicated and joined.
     """
-    winners = broadcast_if_small(best.select(F.col("id").alias("__winner")).distinct())
+    winners = best.select(F.col("id").alias("__winner")).distinct()
     names = (
         staff_profiles.join(winners, staff_profiles["id"] == winners["__winner"], "left_semi")
         .select(F.col("id").alias("__staff_id"), "name")
@@ -92,8 +94,8 @@ def best_salesperson(deals: DataFrame, staff_profiles: DataFrame) -> DataFrame:
     """The caller with the most units sold in each country, ties kept, with each distinct
     name of that caller (null when the caller has no profile).
 
-    Units are summed per (country, caller); the country maxima are a tiny aggregate joined back,
-    so the country holding a third of all sales never meets in one task.
+    Units are summed per (country, caller) and every partition keeps only its best callers of a
+    country, so the country holding a third of all sales sends few rows to its task.
     """
     totals = (
         deals.where(F.col("country").isNotNull() & F.col("caller_id").isNotNull())
@@ -156,6 +158,35 @@ def country_sales(deals: DataFrame) -> DataFrame:
     )
 
 
+def repeat_customers(deals: DataFrame) -> DataFrame:
+    """Companies that buy in more than one country or from more than one caller: how many of
+    each (nulls not counted), their sales and units."""
+    totals = deals.where(F.col("company").isNotNull()).groupBy("company").agg(
+        F.countDistinct("country").alias("countries"),
+        F.countDistinct("caller_id").alias("callers"),
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("quantity").alias("units"),
+    )
+    return totals.where((F.col("countries") > 1) | (F.col("callers") > 1))
+
+
+def units_by_age_band(deals: DataFrame) -> DataFrame:
+    """Sales and units per country and age band of the person reached. Ages that no one can have
+    are a band of their own, unknown ages have a null band."""
+    age = F.col("age")
+    band = (
+        F.when((age <= 0) | (age > MAX_AGE), "impossible")
+        .when(age < 18, "under 18")
+        .when(age < 30, "18-29")
+        .when(age < 45, "30-44")
+        .when(age < 65, "45-64")
+        .when(age.isNotNull(), "65+")
+    )
+    return deals.groupBy("country", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units")
+    )
+
+
 def top_companies(deals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` companies buying the most units in each country, ties kept, with their number
     of sales. Columns: country, company, units, sales, rank."""
@@ -176,8 +207,10 @@ __all__ = [
     "department_units",
     "department_units_from_callers",
     "product_units_by_department",
+    "repeat_customers",
     "sales_with_employee",
     "top_companies",
     "top_products",
     "top_products_per_country",
+    "units_by_age_band",
 ]

@@ -57,10 +57,13 @@ def _read(spark: SparkSession, path: str, schema: StructType | None = None, **op
         raise
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file (or folder of part files) with a header and no declared schema: every
-    column is text, named by the header. Nulls stay null and empty texts stay empty."""
-    return _read(spark, path)
+    column is text, named by the header. Nulls stay null and empty texts stay empty.
+
+    Values may hold line breaks, so each file is read by one task. Without ``multi_line`` large
+    files are split over tasks and no value may hold a line break."""
+    return _read(spark, path, multiLine=multi_line)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -105,12 +108,14 @@ def write_single_csv(df: DataFrame, folder: str, order_by: Sequence[Column] | No
     folder held. An empty ``df`` still gives a file holding the header line.
 
     Upstream work runs in parallel; only the final write is one task (``repartition(1)``, not
-    ``coalesce(1)``, which would pull the whole upstream stage into that task). When the rows
-    have an order, ``order_by`` restores it inside the single partition.
+    ``coalesce(1)``, which would pull the whole upstream stage into that task). ``order_by`` sorts
+    the rows inside the single partition; without it they keep the order they have in ``df``.
     """
-    single = df.repartition(1)
     if order_by:
-        single = single.sortWithinPartitions(*order_by)
+        single = df.repartition(1).sortWithinPartitions(*order_by)
+    else:
+        numbered = df.withColumn("__position", F.monotonically_increasing_id())
+        single = numbered.repartition(1).sortWithinPartitions("__position").drop("__position")
     single.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
@@ -156,7 +161,7 @@ def write_reports(
     counts = None
     for name in reports:
         folder = _report_folder(root, name)
-        written = _read(spark, folder).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+        written = _read(spark, folder, multiLine=True).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         row = written.select(F.lit(name).alias("report"), F.col("rows").cast("long").alias("rows"))
         counts = row if counts is None else counts.unionByName(row)
     if counts is None:
@@ -166,4 +171,4 @@ def write_reports(
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read back a report written by ``write_reports`` (all columns as text)."""
-    return _read(spark, _report_folder(root, name))
+    return _read(spark, _report_folder(root, name), multiLine=True)

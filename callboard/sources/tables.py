@@ -51,11 +51,16 @@ def load_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
 
 
 def input_row_counts(inputs: Inputs) -> DataFrame:
-    """One row per input: ``input`` (its name) and ``rows`` loaded."""
+    """One row per input: ``input`` (its name) and ``rows`` loaded.
+
+    Every value is read, so one that does not fit its declared type fails the count.
+    """
     counts = None
     for name, df in inputs._asdict().items():
-        row = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("input"), F.col("rows").cast("long").alias("rows")
-        )
+        # The digest is what makes Spark parse all columns; a bare count needs none.
+        every_value = F.bit_xor(F.xxhash64(*df.columns))
+        row = df.agg(F.count(F.lit(1)).alias("rows"), every_value.alias("digest")).where(
+            F.col("digest").isNotNull() | (F.col("rows") == 0)
+        ).select(F.lit(name).alias("input"), F.col("rows").cast("long").alias("rows"))
         counts = row if counts is None else counts.unionByName(row)
     return counts

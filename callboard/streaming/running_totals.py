@@ -131,13 +131,17 @@ def current_totals(spark: SparkSession, changelog: str, keys: Sequence[str], sch
 
 def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> int | None:
     """Write the current totals as a snapshot tagged with the latest batch id and return that
-    id (None when there is nothing to compact). Run it while the stream is stopped."""
+    id (None when there is nothing to compact). Run it while the stream is stopped. Without a new
+    batch since the last snapshot, that snapshot stays as it is."""
     log = _changes_since_snapshot(spark, changelog, schema)
     if log is None:
         return None
     newest = log.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
+    snapshots = _read_batches(spark, snapshot_folder(changelog), schema)
+    if snapshots is not None and snapshots.agg(F.max("batch_id")).first()[0] == newest:
+        return newest
     current = _latest(log, list(keys)).drop("batch_id")
     current.write.mode("overwrite").parquet(f"{snapshot_folder(changelog)}/batch_id={newest}")
     return newest

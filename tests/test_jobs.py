@@ -16,8 +16,7 @@ from callboard.jobs.staff_reports import (
     run_extra_insights,
     run_staff_reports,
 )
-from callboard.jobs.validation import clean_call_stats, read_clean
-from callboard.schemas import CALL_STATS
+from callboard.jobs.validation import clean_call_stats, clean_folder
 from callboard.operators.relational import join_employees
 from callboard.plans import department_reports, quality
 from callboard.sources import InputMissingError, read_report
@@ -115,7 +114,8 @@ def test_validation_writes_clean_rows(spark, data_root, tmp_path):
     inputs = read_inputs(spark, str(data_root / "odd"))
     folder = str(tmp_path / "checked")
     violations = clean_call_stats(inputs.call_stats, inputs.staff_profiles, folder)
-    clean = read_clean(spark, folder, CALL_STATS)
+    clean = spark.read.parquet(clean_folder(folder))
+    assert clean.columns == inputs.call_stats.columns
     expected = quality.validate_call_stats(inputs.call_stats, inputs.staff_profiles)
     assert sorted(map(tuple, violations.collect()), key=repr) == sorted(map(tuple, expected.violations.collect()), key=repr)
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, expected.clean.collect()), key=repr)

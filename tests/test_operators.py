@@ -73,14 +73,13 @@ def _brute_rank(rows, max_rank=None):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
 @pytest.mark.parametrize("max_rank", [None, 3])
-def test_rank_within_matches_brute_force(spark, broadcast_rows, max_rank):
+def test_rank_within_matches_brute_force(spark, max_rank):
     rng = random.Random(7)
     keys = ["IT", "HR", None, "it"]
     rows = [(rng.choice(keys), rng.choice([None, *range(8)])) for _ in range(300)]
     df = spark.createDataFrame(rows, "area string, v long")
-    got = rank_within(df, ["area"], "v", max_rank=max_rank, broadcast_rows=broadcast_rows)
+    got = rank_within(df, ["area"], "v", max_rank=max_rank)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_rank(rows, max_rank)
 
 

@@ -57,7 +57,6 @@ def test_best_performers_ranks_a_histogram_not_rows(spark, data_root):
     plan = _plan(catalog.best_performers(spark, str(data_root / "sf0.001")))
     assert "WindowGroupLimit" in plan
     assert "partial_count" in plan
-    assert "BroadcastHashJoin" in plan
 
 
 # Queries whose result is one global order, a global top-k, a one-row summary or a share of a

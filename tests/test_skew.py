@@ -17,13 +17,13 @@ def _counter(df):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("target_rows", [None, 40])
+@pytest.mark.parametrize("target_rows", [1_000_000, 40])
 def test_salted_join_equals_plain_join(spark, data_root, how, target_rows):
     inputs = read_inputs(spark, str(data_root / "odd"))
     employees = join_employees(inputs.call_stats, inputs.staff_profiles)
     sales = inputs.deals.withColumnRenamed("id", "sale_id")
     plain = sales.join(employees, sales["caller_id"] == employees["id"], how)
-    salted = skew_join(sales, employees, "caller_id", "id", how=how, target_rows=target_rows, broadcast_rows=0)
+    salted = skew_join(sales, employees, "caller_id", "id", how=how, target_rows=target_rows)
     assert salted.columns == plain.columns
     assert _counter(salted) == _counter(plain)
 
@@ -40,16 +40,11 @@ def test_hot_keys_find_the_busy_caller(spark, data_root):
     assert len(hot) < 40
 
 
-def test_default_target_keeps_fewer_hot_keys_than_partitions(spark, data_root):
-    deals = read_inputs(spark, str(data_root / "odd")).deals
-    assert hot_keys(deals, "caller_id").count() < int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def test_identical_copies_spread_over_salts(spark):
     # One key made only of identical rows, as a repeated export would give.
     facts = spark.createDataFrame([(1, "same")] * 400 + [(2, "other")] * 10, "k long, v string").repartition(4)
     dims = spark.createDataFrame([(1, "one"), (2, "two")], "k2 long, name string")
-    salted = skew_join(facts, dims, "k", "k2", target_rows=50, broadcast_rows=0)
+    salted = skew_join(facts, dims, "k", "k2", target_rows=50)
     assert salted.count() == 410
     # Force the shuffle join that large tables get, and keep its partitions unmerged.
     settings = {
@@ -60,7 +55,7 @@ def test_identical_copies_spread_over_salts(spark):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        salted = skew_join(facts, dims, "k", "k2", target_rows=50, broadcast_rows=0)
+        salted = skew_join(facts, dims, "k", "k2", target_rows=50)
         per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().collect()
         plain = facts.join(dims, facts["k"] == dims["k2"])
         plain_per_task = plain.groupBy(F.spark_partition_id().alias("p")).count().collect()
@@ -69,3 +64,21 @@ def test_identical_copies_spread_over_salts(spark):
             spark.conf.set(key, value)
     assert max(r["count"] for r in plain_per_task) >= 400
     assert max(r["count"] for r in per_task) < 400
+
+
+def test_rows_without_a_key_spread_over_tasks(spark):
+    facts = spark.createDataFrame([(None, "none")] * 400 + [(k, "some") for k in range(400)], "k long, v string")
+    dims = spark.createDataFrame([(k, "name") for k in range(200)], "k2 long, name string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = skew_join(facts.repartition(4), dims, "k", "k2", how="left")
+        per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert joined.where("k is null and k2 is null").count() == 400
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in per_task) == 800
+    assert max(r["count"] for r in per_task) < 200
