@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 8_000_000
@@ -28,8 +28,11 @@ def deal_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     chars = docs.agg(F.sum(F.length(text) + 100)).first()[0] or 1
     blocks = -(-chars // BLOCK_CHARS)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    return rows.select(block.alias("block"), "doc_id", "text").repartition("block"), blocks
+    return rows.select(block_of("doc_id", blocks).alias("block"), "doc_id", "text").repartition("block"), blocks
+
+
+def block_of(doc_id: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int")
 
 
 def ask(blocks: DataFrame, buckets: int, question: Callable, *given: DataFrame) -> DataFrame:
@@ -61,8 +64,11 @@ def ask(blocks: DataFrame, buckets: int, question: Callable, *given: DataFrame)
     return blocks.groupBy("block").applyInArrow(lambda rows: run(rows), schema)
 
 
-def answer(questions: DataFrame, combine: np.ufunc) -> DataFrame:
-    """``block, bucket, numbers``: for each hash asked about, all blocks' numbers combined."""
+def answer(questions: DataFrame, combine: np.ufunc, compare: np.ufunc | None = None) -> DataFrame:
+    """``block, bucket, numbers``: for each hash asked about, all blocks' numbers combined.
+
+    With ``compare`` only whether that holds between the combined number and the block's own.
+    """
 
     def run(messages: pa.Table) -> pa.Table:
         hashes = np.concatenate([np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in messages["hashes"].to_pylist()])
@@ -72,6 +78,8 @@ def answer(questions: DataFrame, combine: np.ufunc) -> DataFrame:
         totals = combine.reduceat(numbers[order], np.flatnonzero(new))
         result = np.empty(len(hashes), dtype="<i8")
         result[order] = totals[np.cumsum(new) - 1]
+        if compare:
+            result = compare(result, numbers).astype("<i8")
         ends = np.cumsum([len(message.as_py()) // 8 for message in messages["hashes"]]).tolist()
         parts = [pack(result[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.table({"block": messages["block"], "bucket": messages["bucket"], "numbers": pa.array(parts, pa.binary())})

@@ -18,10 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.llm.blocks import SLICE, Hasher, answer, ask, deal_documents, documents, finish, window_minima
-
-#: Bytes of the stretches compared first.
+from callboard.llm.blocks import (
+    SLICE,
+    Hasher,
+    answer,
+    ask,
+    block_of,
+    deal_documents,
+    documents,
+    finish,
+    pack,
+    sliding,
+    window_minima,
+)
+
+#: Bytes of the stretches compared first, and the bits of their names that are kept: short names
+#: that are equal by chance only cost a few more long ones.
 SHORT = 20
+SHORT_BITS = np.uint64((1 << 64) - (1 << 16))
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -38,26 +52,36 @@ def remove_repeats(
     """
     blocks, number = deal_documents(docs, id_col, text_col)
 
-    def first(ids: np.ndarray, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        return distinct(short_names(hasher, text, length) for hasher in [Hasher()] for _, text in documents(ids, texts))
+    def first(ids: np.ndarray, texts: pa.ChunkedArray, originals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hasher = Hasher()
+        own = np.isin(ids, originals[1:])
+        return distinct(short_names(hasher, text, length) for _, text in documents(ids[own], texts.filter(pa.array(own))))
 
-    def second(ids: np.ndarray, texts: pa.ChunkedArray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        names, owners, _ = long_names(ids, texts, holders, length)
+    def second(ids: np.ndarray, texts: pa.ChunkedArray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        originals, holders = answers[1 : answers[0] + 1], answers[answers[0] + 1 :]
+        own = np.isin(ids, originals)
+        names, owners, _ = long_names(ids[own], texts.filter(pa.array(own)), holders, length)
         every, at = np.unique(names, return_index=True)
         return every, owners[at]
 
     def use(ids: np.ndarray, texts: pa.ChunkedArray, answers: np.ndarray) -> pa.Table:
-        short, _ = first(ids, texts)
-        names, owners, starts = long_names(ids, texts, answers[: len(short)], length)
-        every = np.unique(names)
-        repeated = answers[len(short) :][np.searchsorted(every, names)] < owners
-        names = None
+        originals, answers = answers[: answers[0] + 1], answers[answers[0] + 1 :]
+        own = np.isin(ids, originals[1:])
+        short, _ = first(ids, texts, originals)
+        names, owners, starts = long_names(ids[own], texts.filter(pa.array(own)), answers[: len(short)], length)
+        _, at, place = np.unique(names, return_index=True, return_inverse=True)
+        # Held by an earlier document of another block, or of this one.
+        repeated = (answers[len(short) :][place] > 0) | (owners > owners[at][place])
+        copies = set(ids[~own].tolist())
         order = np.argsort(ids, kind="stable")
         edges = np.searchsorted(owners, ids[order])
         ends = np.searchsorted(owners, ids[order], side="right")
         rows = []
         for (doc_id, text), low, high in zip(by_id(ids, texts), edges.tolist(), ends.tolist(), strict=True):
-            gone = starts[low:high][repeated[low:high]]
+            if doc_id in copies:
+                gone = np.arange(0, len(text) - length + 1)
+            else:
+                gone = starts[low:high][repeated[low:high]]
             kept, spans = without(text, gone, length)
             content = hashlib.sha256(kept).digest() if digest else kept
             rows.append((doc_id, len(text), len(text) - len(kept), spans, content))
@@ -66,10 +90,32 @@ def remove_repeats(
         fields = [field.split()[0] for field in SCHEMA.split(", ")]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=fields)
 
-    holders = answer(ask(blocks, number, first), np.add)
-    owners = answer(ask(blocks, number, second, holders), np.minimum)
-    both = holders.union(owners.withColumn("bucket", F.col("bucket") + number))
-    return finish(blocks, both, use, SCHEMA)
+    kept = originals(docs, id_col, text_col, number)
+    known = kept.union(answer(ask(blocks, number, first, kept), np.add))
+    owners = answer(ask(blocks, number, second, known), np.minimum, np.less)
+    return finish(blocks, known.union(owners.withColumn("bucket", F.col("bucket") + number)), use, SCHEMA)
+
+
+def originals(docs: DataFrame, id_col: str, text_col: str, blocks: int) -> DataFrame:
+    """For each block, the ids of documents that are no copy of one with a smaller id.
+
+    Sent like an answer that comes before all others, led by how many ids follow. Whole copies go
+    without their stretches being compared.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids = np.concatenate([[rows.num_rows], rows["doc_id"].to_numpy()])
+        columns = {"block": rows["block"][:1], "bucket": pa.array([-1], pa.int32())}
+        return pa.table(columns | {"numbers": pa.array([pack(ids)], pa.binary())})
+
+    first = docs.groupBy(F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("digest")).agg(
+        F.min(F.col(id_col).cast("long")).alias("doc_id")
+    )
+    # Every block gets a message, also one that holds nothing but copies.
+    ids = docs.select(F.col(id_col).cast("long").alias("doc_id"))
+    every = ids.select(block_of("doc_id", blocks).alias("block"), F.lit(-1).cast("long").alias("doc_id")).distinct()
+    own = first.select(block_of("doc_id", blocks).alias("block"), "doc_id").union(every)
+    return own.groupBy("block").applyInArrow(run, "block int, bucket int, numbers binary")
 
 
 def by_id(ids: np.ndarray, texts: pa.ChunkedArray) -> Iterator[tuple[int, bytes]]:
@@ -88,7 +134,7 @@ def short_names(hasher: Hasher, text: bytes, length: int) -> np.ndarray:
     """The distinct names of the short stretches that stand for the text's long ones."""
     found = [np.zeros(0, dtype=np.uint64)]
     for _, data in slices(text, length):
-        names = hasher.runs(data, SHORT)
+        names = hasher.runs(data, SHORT) & SHORT_BITS
         found.append(names[window_minima(names, length - SHORT + 1)])
     return np.unique(np.concatenate(found))
 
@@ -102,7 +148,7 @@ def distinct(names: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def long_names(
     ids: np.ndarray, texts: pa.ChunkedArray, holders: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name, document and start of each stretch of ``length`` bytes around a short one that repeats.
+    """Name, document and start of each stretch of ``length`` bytes whose short one repeats.
 
     ``holders`` tells for the block's distinct short names, in order, how many documents have them.
     """
@@ -110,7 +156,7 @@ def long_names(
     picked = []
     for doc_id, text in by_id(ids, texts):
         for low, data in slices(text, length):
-            names = hasher.runs(data, SHORT)
+            names = hasher.runs(data, SHORT) & SHORT_BITS
             places = window_minima(names, length - SHORT + 1)
             picked.append((doc_id, low, data, places, names[places]))
     every = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(own[4] for own in picked)]))
@@ -120,11 +166,12 @@ def long_names(
         places = places[np.append(shared, 0)[np.searchsorted(shared, names)] == names]
         if not len(places):
             continue
-        # Every long stretch that holds such a short one, which starts at most so far before it.
-        change = np.zeros(len(data) + 2, dtype=np.int32)
-        np.add.at(change, np.maximum(places - (length - SHORT), 0), 1)
-        np.add.at(change, places + 1, -1)
-        near = np.flatnonzero(np.cumsum(change)[: len(data) - length + 1])
+        # A long stretch stands for its smallest short name, so it is near if that one is shared.
+        names = hasher.runs(data, SHORT) & SHORT_BITS
+        marked = np.full(len(names), np.iinfo(np.uint64).max)
+        marked[places] = names[places]
+        smallest, marked = (sliding(np.minimum, v, length - SHORT + 1) for v in (names, marked))
+        near = np.flatnonzero(smallest == marked)
         found.append(hasher.runs(data, length)[near])
         owners.append(np.full(len(near), doc_id))
         starts.append(near + low)
