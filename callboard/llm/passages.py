@@ -55,22 +55,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for doc_id, places, shingles, keys in own:
             shared = (holders[np.searchsorted(every, keys)] > 1).any(axis=1)
             if shared.any():
-                sets = np.sort(np.lib.stride_tricks.sliding_window_view(shingles, SHINGLES)[places[shared]], axis=1)
-                rows.append((np.full(len(sets), doc_id), places[shared], sets.view(np.int64), keys[shared].view(np.int64)))
+                short = (shingles >> np.uint64(32)).astype(np.int32)
+                sets = np.sort(np.lib.stride_tricks.sliding_window_view(short, SHINGLES)[places[shared]], axis=1)
+                rows.append((np.full(len(sets), doc_id), places[shared], sets, keys[shared].view(np.int64)))
         if not rows:
-            rows = [tuple(np.zeros((0, width), dtype=np.int64) for width in (1, 1, SHINGLES, bands))]
+            rows = [tuple(np.zeros((0, width), dtype=kind) for width, kind in ((1, "i8"), (1, "i8"), (SHINGLES, "i4"), (bands, "i8")))]
         docs_, places, sets, keys = (np.concatenate(column) for column in zip(*rows, strict=True))
-        lists = lambda values: pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
+        lists = lambda values: pa.ListArray.from_arrays(
+            np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], pa.array(values.ravel())
+        )
         return pa.table(
             [pa.array(docs_.ravel()), pa.array(places.ravel()), lists(sets), lists(keys)],
             names=["doc_id", "start", "shingles", "keys"],
         )
 
     answers = answer(ask(blocks, number, question), np.add)
-    schema = "doc_id long, start long, shingles array<long>, keys array<long>"
+    schema = "doc_id long, start long, shingles array<int>, keys array<long>"
     found = finish(blocks, answers, use, schema).withColumn("node", F.xxhash64("shingles"))
-    found = found.checkpoint()
-    distinct = found.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("keys").alias("keys"))
+    distinct = found.select("node", "shingles", "keys").dropDuplicates(["node"]).checkpoint()
     components = connected_components(alike(distinct, similarity))
     members = found.select("doc_id", "start", "node").join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -122,7 +124,10 @@ def alike(distinct: DataFrame, similarity: float) -> DataFrame:
             i, j = spanning_links(starts, len(node), linked)
             yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], ["a", "b"])
 
-    members = distinct.select("node", "shingles", F.explode("keys").alias("key"))
+    # Most passages repeat word for word and meet no other; only those that do are sent with their shingles.
+    members = distinct.select("node", F.explode("keys").alias("key"))
+    crowded = members.groupBy("key").count().where("count > 1").select("key")
+    members = members.join(crowded, "key").join(distinct.select("node", "shingles"), "node")
     return deal_buckets(members, ["key"], "node", BLOCK_ROWS).mapInArrow(run, "a long, b long")
 
 
