@@ -71,7 +71,9 @@ def answer(questions: DataFrame, combine: np.ufunc, compare: np.ufunc | None = N
     """
 
     def run(messages: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in messages["hashes"].to_pylist()])
+        parts = [np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in messages["hashes"].to_pylist()]
+        ends = np.cumsum([len(part) for part in parts]).tolist()
+        hashes = np.concatenate(parts)
         numbers = np.concatenate([unpack(part) for part in messages["numbers"].to_pylist()]).view(np.int64)
         order = np.argsort(hashes, kind="stable")
         new = np.concatenate([[True], np.diff(hashes[order]) != 0])
@@ -80,7 +82,6 @@ def answer(questions: DataFrame, combine: np.ufunc, compare: np.ufunc | None = N
         result[order] = totals[np.cumsum(new) - 1]
         if compare:
             result = compare(result, numbers).astype("<i8")
-        ends = np.cumsum([len(message.as_py()) // 8 for message in messages["hashes"]]).tolist()
         parts = [pack(result[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.table({"block": messages["block"], "bucket": messages["bucket"], "numbers": pa.array(parts, pa.binary())})
 
@@ -103,16 +104,18 @@ def joined(answers: pa.Table) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second and so on.
+    """64-bit values with their first bytes together, then their second and so on, compressed.
 
-    Sorted hashes go as gaps. The high bytes of gaps and small numbers are all zero, and Spark's
-    compression of shuffled data leaves next to nothing of them.
+    Sorted hashes go as gaps. The high bytes of gaps and small numbers are all zero or take few
+    values, which entropy coding leaves next to nothing of. How many values there are goes first.
     """
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1)
+    size = 8 * int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd"), dtype=np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
