@@ -21,7 +21,7 @@ from callboard.functions.columns import (
     rounded_ratio_decimal,
 )
 from callboard.operators import grouping, ranking, relational
-from callboard.plans import approximate, department_reports, insights, quality, sales_reports
+from callboard.plans import approximate, department_reports, insights, quality, sales_feed, sales_reports
 from callboard.sources.staff_lines import parse_staff_lines
 from callboard.sources.tables import read_inputs, read_table
 
@@ -303,6 +303,17 @@ def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.top_companies(read_table(spark, tables_dir, "deals"))
 
 
+def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and units per department and month, next to the month before."""
+    feed, calls = (read_table(spark, tables_dir, name) for name in ("sales_feed", "call_stats"))
+    return sales_feed.monthly_sales(feed, calls)
+
+
+def next_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the three products that companies most often buy next."""
+    return sales_feed.next_products(read_table(spark, tables_dir, "sales_feed"))
+
+
 # Data checks.
 
 
