@@ -61,18 +61,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if not rows:
             rows = [tuple(np.zeros((0, width), dtype=kind) for width, kind in ((1, "i8"), (1, "i8"), (SHINGLES, "i4"), (bands, "i8")))]
         docs_, places, sets, keys = (np.concatenate(column) for column in zip(*rows, strict=True))
+        node = mix(mix(sets.view(np.uint32).astype(np.uint64)).sum(axis=1, dtype=np.uint64))
+        # Shingles and keys go along once a block; where the passage repeats there, they are empty.
+        once = np.zeros(len(node), dtype=bool)
+        once[np.unique(node, return_index=True)[1]] = True
         lists = lambda values: pa.ListArray.from_arrays(
-            np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], pa.array(values.ravel())
+            np.concatenate([[0], np.cumsum(once)]).astype(np.int32) * values.shape[1], pa.array(values[once].ravel())
         )
         return pa.table(
-            [pa.array(docs_.ravel()), pa.array(places.ravel()), lists(sets), lists(keys)],
-            names=["doc_id", "start", "shingles", "keys"],
+            [pa.array(docs_.ravel()), pa.array(places.ravel()), pa.array(node.view(np.int64)), lists(sets), lists(keys)],
+            names=["doc_id", "start", "node", "shingles", "keys"],
         )
 
     answers = answer(ask(blocks, number, question), np.add)
-    schema = "doc_id long, start long, shingles array<int>, keys array<long>"
-    found = finish(blocks, answers, use, schema).withColumn("node", F.xxhash64("shingles"))
-    distinct = found.select("node", "shingles", "keys").dropDuplicates(["node"]).checkpoint()
+    schema = "doc_id long, start long, node long, shingles array<int>, keys array<long>"
+    found = finish(blocks, answers, use, schema).checkpoint()
+    distinct = found.where(F.size("keys") > 0).select("node", "shingles", "keys").dropDuplicates(["node"])
     components = connected_components(alike(distinct, similarity))
     members = found.select("doc_id", "start", "node").join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
