@@ -158,7 +158,11 @@ class Hasher:
 
     def words(self, text: bytes) -> np.ndarray:
         """A hash for every word of ``text``, words being apart at ASCII white space."""
-        parts = []
+        return self.placed_words(text)[0]
+
+    def placed_words(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The words' hashes, and the byte where each begins."""
+        parts, places = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
         low = 0
         while low < len(text):
             high = low + SLICE
@@ -169,19 +173,23 @@ class Hasher:
             data = np.frombuffer(text, dtype=np.uint8, count=min(high, len(text)) - low, offset=low)
             edges = np.flatnonzero(np.diff(np.concatenate([[True], (data == 32) | (data - 9 < 5), [True]]).astype(np.int8)))
             parts.append(self.stretches(data, edges[::2], edges[1::2]))
+            places.append(edges[::2] + low)
             low = high
-        return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
+        return np.concatenate(parts), np.concatenate(places)
 
 
-def window_minima(values: np.ndarray, window: int) -> np.ndarray:
-    """Where a value is the smallest of some ``window`` values in a row.
+def window_minima(values: np.ndarray, window: int, skipped: np.ndarray | None = None) -> np.ndarray:
+    """Where a value is the smallest of some ``window`` values in a row, none being 0.
 
     Every such window has one, and it depends on the values in the window alone, so equal
-    stretches of different documents have it at the same place.
+    stretches of different documents have it at the same place. ``skipped`` tells of windows, by
+    their first value, that do not count.
     """
     if len(values) < window:
         return np.zeros(0, dtype=np.int64)
     smallest = sliding(np.minimum, values, window)
+    if skipped is not None:
+        smallest[skipped] = 0
     padding = np.zeros(window - 1, dtype=values.dtype)
     largest = sliding(np.maximum, np.concatenate([padding, smallest, padding]), window)
     return np.flatnonzero(largest == values)

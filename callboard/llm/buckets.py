@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def deal_buckets(members: DataFrame, keys: list[str], row_id: str, block_rows: int) -> DataFrame:
+def deal_buckets(
+    members: DataFrame, keys: list[str], row_id: str, block_rows: int, details: DataFrame | None = None
+) -> DataFrame:
     """Rows of buckets with company, dealt and sorted by bucket and pair of blocks.
 
     Adds ``own_block``, ``low_block`` and ``high_block``. Within a pair of two different blocks
     only rows of different ``own_block`` need comparing; a block paired with itself covers the rest.
+    ``details`` has wide columns for each ``row_id``, which then travel once less.
     """
     crowds = members.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"), F.count("*").alias("rows"))
     crowds = crowds.where("rows > 1").drop("rows")
     own = F.pmod(F.xxhash64(row_id), F.col("blocks"))
     pair = [*keys, "low_block", "high_block"]
+    crowded = members.join(crowds, keys)
+    if details is not None:
+        crowded = crowded.join(details, row_id)
     return (
-        members.join(crowds, keys)
-        .withColumn("own_block", own)
+        crowded.withColumn("own_block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low_block", F.least("own_block", "other"))
         .withColumn("high_block", F.greatest("own_block", "other"))

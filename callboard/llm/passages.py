@@ -10,13 +10,25 @@ Jaccard similarity of their five-word shingles, and alike passages form groups.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.llm.blocks import Hasher, answer, ask, deal_documents, documents, finish, mix, sliding, window_minima
+from callboard.llm.blocks import (
+    SLICE,
+    Hasher,
+    answer,
+    ask,
+    deal_documents,
+    documents,
+    finish,
+    mix,
+    sliding,
+    window_minima,
+)
 from callboard.llm.buckets import deal_buckets, spanning_links, whole_groups
 from callboard.llm.components import connected_components
 from callboard.llm.ngram_scores import ngrams
@@ -28,6 +40,7 @@ SHINGLES = PASSAGE_WORDS - SHINGLE + 1
 ROWS = 2
 RECALL = 0.99
 BLOCK_ROWS = 2048
+SEVERAL_DOCUMENTS, SEVERAL_PASSAGES = 1, 2
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -42,47 +55,47 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks, number = deal_documents(docs, id_col, text_col)
 
     def question(ids: np.ndarray, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        hasher = Hasher()
-        keys = [np.unique(signatures(hasher, text, bands)[2]) for _, text in documents(ids, texts)]
-        every, holders = np.unique(np.concatenate(keys), return_counts=True)
-        return every, np.minimum(holders, 2)
-
-    def use(ids: np.ndarray, texts: pa.ChunkedArray, holders: np.ndarray) -> pa.Table:
-        hasher = Hasher()
-        own = [(doc_id, *signatures(hasher, text, bands)) for doc_id, text in documents(ids, texts)]
-        every = np.unique(np.concatenate([keys.ravel() for *_, keys in own]))
-        rows = []
-        for doc_id, places, shingles, keys in own:
-            shared = (holders[np.searchsorted(every, keys)] > 1).any(axis=1)
-            if shared.any():
-                short = (shingles >> np.uint64(32)).astype(np.int32)
-                sets = np.sort(np.lib.stride_tricks.sliding_window_view(short, SHINGLES)[places[shared]], axis=1)
-                rows.append((np.full(len(sets), doc_id), places[shared], sets, keys[shared].view(np.int64)))
-        if not rows:
-            rows = [tuple(np.zeros((0, width), dtype=kind) for width, kind in ((1, "i8"), (1, "i8"), (SHINGLES, "i4"), (bands, "i8")))]
-        docs_, places, sets, keys = (np.concatenate(column) for column in zip(*rows, strict=True))
-        node = mix(mix(sets.view(np.uint32).astype(np.uint64)).sum(axis=1, dtype=np.uint64))
-        # Shingles and keys go along once a block; where the passage repeats there, they are empty.
+        own = Passages(ids, texts, bands)
+        keys = own.keys.ravel()
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        marks = (mark(own.keys, own.doc) | mark(own.keys, own.node) << np.uint64(16)).ravel()[order]
+        return keys[new], np.bitwise_or.reduceat(marks, new) if len(new) else marks
+
+    def use(ids: np.ndarray, texts: pa.ChunkedArray, answers: np.ndarray) -> pa.Table:
+        own = Passages(ids, texts, bands)
+        _, place = np.unique(own.keys, return_inverse=True)
+        shared = answers[place.reshape(own.keys.shape)] if len(answers) else own.keys.view(np.int64)
+        repeated = np.flatnonzero((shared & SEVERAL_DOCUMENTS).any(axis=1))
+        node, keys = own.node[repeated], own.keys[repeated].view(np.int64)
+        # Shingles and keys go along once a block, and only where different passages meet.
+        meets = (shared[repeated] & SEVERAL_PASSAGES) > 0
         once = np.zeros(len(node), dtype=bool)
         once[np.unique(node, return_index=True)[1]] = True
-        lists = lambda values: pa.ListArray.from_arrays(
-            np.concatenate([[0], np.cumsum(once)]).astype(np.int32) * values.shape[1], pa.array(values[once].ravel())
-        )
+        meets &= once[:, None]
+        sent = meets.any(axis=1)
         return pa.table(
-            [pa.array(docs_.ravel()), pa.array(places.ravel()), pa.array(node.view(np.int64)), lists(sets), lists(keys)],
-            names=["doc_id", "start", "node", "shingles", "keys"],
+            {
+                "doc_id": pa.array(own.doc[repeated].view(np.int64)),
+                "start": pa.array(own.start[repeated]),
+                "node": pa.array(node.view(np.int64)),
+                "shingles": lists(own.shingle_sets(repeated[sent]).ravel(), sent * SHINGLES),
+                "keys": lists(keys[meets], meets.sum(axis=1)),
+            }
         )
 
-    answers = answer(ask(blocks, number, question), np.add)
+    answers = answer(ask(blocks, number, question), np.bitwise_or, several)
     schema = "doc_id long, start long, node long, shingles array<int>, keys array<long>"
     found = finish(blocks, answers, use, schema).checkpoint()
-    distinct = found.where(F.size("keys") > 0).select("node", "shingles", "keys").dropDuplicates(["node"])
-    components = connected_components(alike(distinct, similarity))
-    members = found.select("doc_id", "start", "node").join(components, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    repeats = members.join(first, "component").where(F.col("doc_id") > F.col("first.doc_id"))
-    return merged(repeats)
+    meeting = found.where(F.size("keys") > 0).select("node", "shingles", "keys").dropDuplicates(["node"])
+    components = connected_components(alike(meeting, similarity))
+    own = found.groupBy("node").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    own = own.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = own.groupBy("component").agg(F.min("first").alias("first"))
+    groups = own.select("node", "component").join(first, "component")
+    members = found.select("doc_id", "start", "node").join(groups, "node")
+    return merged(members.where(F.col("doc_id") > F.col("first.doc_id")))
 
 
 def bands_for(similarity: float) -> int:
@@ -90,49 +103,114 @@ def bands_for(similarity: float) -> int:
     return math.ceil(math.log(1 - RECALL) / math.log(1 - similarity**ROWS))
 
 
-def signatures(hasher: Hasher, text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the text's passages start, the hashes of all its shingles, and each passage's band keys."""
-    levels = ngrams(hasher.words(text.lower()), SHINGLE)
-    shingles = levels[-1]
-    places = window_minima(levels[2], WINDOW)
-    places = places[places + PASSAGE_WORDS <= len(levels[0])]
-    if not len(places):
-        return places, shingles, np.zeros((0, bands), dtype=np.uint64)
-    factors = np.random.default_rng(11).integers(0, 1 << 63, (bands * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    smallest = sliding(np.minimum, shingles * factors, SHINGLES)[:, places].reshape(bands, ROWS, -1)
-    keys = np.arange(bands, dtype=np.uint64)[:, None]
-    for row in range(ROWS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + smallest[:, row])
-    return places, shingles, keys.T.copy()
+class Passages:
+    """All passages of a block: ``doc``, ``start`` (its first word), ``node`` (a hash of its set of
+    shingles) and ``keys`` (one for each band)."""
+
+    def __init__(self, ids: np.ndarray, texts: pa.ChunkedArray, bands: int):
+        hasher = Hasher()
+        factors = np.random.default_rng(11).integers(0, 1 << 31, bands * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        none = np.zeros(0, dtype=np.uint64)
+        found = [(none, none.view(np.int64), none, np.zeros((0, bands), dtype=np.uint64), none.view(np.int64))]
+        self.shingles, seen = [np.zeros(0, dtype=np.uint32)], 0
+        for own_ids, begins, text in joined_documents(ids, texts):
+            words, at = hasher.placed_words(text)
+            owner = np.searchsorted(begins, at, side="right") - 1
+            levels = ngrams(words, SHINGLE)
+            span = WINDOW + 1
+            places = window_minima(levels[2], WINDOW, owner[:-span] != owner[span:])
+            places = places[places + PASSAGE_WORDS <= len(words)]
+            places = places[owner[places] == owner[places + PASSAGE_WORDS - 1]]
+            if not len(places):
+                continue
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(levels[-1], dtype=np.uint64)])
+            short = (levels[-1] >> np.uint64(32)).astype(np.uint32)
+            keys = np.empty((len(places), bands), dtype=np.uint64)
+            for band in range(bands):
+                key = np.full(len(places), band, dtype=np.uint64)
+                for factor in factors[band * ROWS : (band + 1) * ROWS]:
+                    key = key << np.uint64(32) ^ mix(key) ^ sliding(np.minimum, short * factor, SHINGLES)[places]
+                keys[:, band] = mix(key)
+            own = owner[places]
+            start = places - np.searchsorted(owner, own)
+            node = mix(sums[places + SHINGLES] - sums[places])
+            found.append((own_ids[own].astype(np.uint64), start, node, keys, places + seen))
+            self.shingles.append(short)
+            seen += len(short)
+        self.doc, self.start, self.node, self.keys, self.places = (np.concatenate(part) for part in zip(*found, strict=True))
+
+    def shingle_sets(self, passages: np.ndarray) -> np.ndarray:
+        """The hashes of each passage's shingles in order, one row a passage."""
+        if not len(passages):
+            return np.zeros((0, SHINGLES), dtype=np.int32)
+        every = np.concatenate(self.shingles).view(np.int32)
+        return np.sort(np.lib.stride_tricks.sliding_window_view(every, SHINGLES)[self.places[passages]], axis=1)
+
+
+def joined_documents(ids: np.ndarray, texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """Documents in lower case, short ones joined by line breaks: their ids, where each begins, the text."""
+    own, begins, parts, size = [], [], [], 0
+    for doc_id, text in documents(ids, texts):
+        if parts and size + len(text) > SLICE:
+            yield np.array(own), np.array(begins), b"\n".join(parts)
+            own, begins, parts, size = [], [], [], 0
+        own.append(doc_id)
+        begins.append(size)
+        parts.append(text.lower())
+        size += len(text) + 1
+    if parts:
+        yield np.array(own), np.array(begins), b"\n".join(parts)
+
+
+def mark(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Eight bits of a hash of key and value, and their opposites.
+
+    Of two values under a key one has a bit and the other its opposite, save for one pair in 256.
+    A passage has several keys, so a pair of documents or passages is hardly ever overlooked.
+    """
+    bits = mix(keys ^ values[:, None]) >> np.uint64(40) & np.uint64(255)
+    return bits | (bits ^ np.uint64(255)) << np.uint64(8)
+
+
+def several(marks: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Whether a key's combined marks come from several documents, and from different passages."""
+    both = marks & marks >> 8
+    return ((both & 255) > 0) * SEVERAL_DOCUMENTS + ((both >> 16 & 255) > 0) * SEVERAL_PASSAGES
+
+
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values))
 
 
-def alike(distinct: DataFrame, similarity: float) -> DataFrame:
+def alike(meeting: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` that connect the passages sharing a band key whose Jaccard similarity suffices."""
     pair = ["key", "low_block", "high_block"]
 
     def run(batches):
         for table, starts in whole_groups(batches, pair):
             node = table["node"].to_numpy()
-            sets = table["shingles"].combine_chunks().flatten().to_numpy().reshape(-1, SHINGLES)
-            new = np.concatenate([np.ones((len(sets), 1), dtype=bool), sets[:, 1:] != sets[:, :-1]], axis=1)
-            sizes = new.sum(axis=1)
+            sets = np.ascontiguousarray(table["shingles"].combine_chunks().flatten().to_numpy().reshape(-1, SHINGLES).T)
+            new = np.concatenate([np.ones((1, len(node)), dtype=bool), sets[1:] != sets[:-1]])
+            sizes = new.sum(axis=0)
 
             def linked(i, j, sets=sets, new=new, sizes=sizes):
                 close = np.zeros(len(i), dtype=bool)
                 for low in range(0, len(i), 4096):
                     a, b = i[low : low + 4096], j[low : low + 4096]
-                    both = ((sets[a][:, :, None] == sets[b][:, None, :]).any(axis=2) & new[a]).sum(axis=1)
+                    own, others = sets[:, a], sets[:, b]
+                    common = np.zeros(own.shape, dtype=bool)
+                    for other in others:
+                        common |= own == other
+                    both = (common & new[:, a]).sum(axis=0)
                     close[low : low + 4096] = both >= similarity * (sizes[a] + sizes[b] - both)
                 return close
 
             i, j = spanning_links(starts, len(node), linked)
             yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], ["a", "b"])
 
-    # Most passages repeat word for word and meet no other; only those that do are sent with their shingles.
-    members = distinct.select("node", F.explode("keys").alias("key"))
-    crowded = members.groupBy("key").count().where("count > 1").select("key")
-    members = members.join(crowded, "key").join(distinct.select("node", "shingles"), "node")
-    return deal_buckets(members, ["key"], "node", BLOCK_ROWS).mapInArrow(run, "a long, b long")
+    members = meeting.select("node", F.explode("keys").alias("key"))
+    dealt = deal_buckets(members, ["key"], "node", BLOCK_ROWS, meeting.select("node", "shingles"))
+    return dealt.mapInArrow(run, "a long, b long")
 
 
 def merged(repeats: DataFrame) -> DataFrame:
