@@ -21,7 +21,7 @@ from callboard.functions.columns import (
     rounded_ratio_decimal,
 )
 from callboard.operators import grouping, ranking, relational
-from callboard.plans import approximate, department_reports, insights, quality, sales_feed, sales_reports
+from callboard.plans import approximate, department_reports, insights, quality, sales_feed, sales_reports, staff_changes
 from callboard.sources.staff_lines import parse_staff_lines
 from callboard.sources.tables import read_inputs, read_table
 
@@ -169,6 +169,12 @@ def load_staff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_staff_lines(read_table(spark, tables_dir, "staff_lines")).records
 
 
+def staff_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees who are new, gone or changed in the next staff export."""
+    export, profiles = (read_table(spark, tables_dir, name) for name in ("staff_export", "staff_profiles"))
+    return staff_changes.compare_staff_export(export, profiles).changes
+
+
 def staff_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw staff export lines that are not valid records, with the reason."""
     return parse_staff_lines(read_table(spark, tables_dir, "staff_lines")).quarantine

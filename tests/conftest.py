@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("call_stats", "staff_profiles", "deals", "staff_lines", "sales_feed")
+INPUT_TABLES = ("call_stats", "staff_profiles", "deals", "staff_lines", "staff_export", "sales_feed")
 
 
 @pytest.fixture(scope="session")
