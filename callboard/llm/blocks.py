@@ -179,11 +179,11 @@ class Hasher:
 
 
 def window_minima(values: np.ndarray, window: int, skipped: np.ndarray | None = None) -> np.ndarray:
-    """Where a value is the smallest of some ``window`` values in a row, none being 0.
+    """Where a value is the smallest of some ``window`` values in a row.
 
     Every such window has one, and it depends on the values in the window alone, so equal
     stretches of different documents have it at the same place. ``skipped`` tells of windows, by
-    their first value, that do not count.
+    their first value, that do not count; no value may be 0 then.
     """
     if len(values) < window:
         return np.zeros(0, dtype=np.int64)
