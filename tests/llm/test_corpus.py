@@ -298,3 +298,12 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     packed = corpus_pipeline.run(spark, tables).select("doc_id").distinct()
     text = rows.where("text is not null and text not like '%=%'").count()
     assert 0.8 * text < packed.count() < text
+
+
+def test_pipeline_keeps_documents_without_labels(spark):
+    import corpus_pipeline
+
+    rows = [(1, "bada", None), (2, "é", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2}
