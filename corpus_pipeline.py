@@ -6,7 +6,7 @@ stage that fails can be run again on its own. All but the last return the column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.llm import decontamination, language, packing, queries, secrets, simhash
@@ -27,16 +27,19 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates, one without an id if none has any."""
+    keyed = docs.withColumn("row key", row_key(docs))
+    kept = simhash.first_of_groups(keyed, id_col="row key", shingle_words=4, max_bits=4)
+    kept = keyed.join(kept.withColumnRenamed("doc_id", "row key"), "row key", "left_semi")
+    return kept.dropDuplicates(["row key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row key", row_key(docs))
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row key")
+    leaks = leaks.select(F.col("doc_id").alias("row key")).distinct()
+    return keyed.join(leaks, "row key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +63,14 @@ STAGES = [
 ]
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key in the order of ``doc_id``, nulls last, that only equal rows share.
+
+    Ids may be null or repeated, so they alone do not tell documents apart.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+
+
 def columns_of(docs: DataFrame, found: DataFrame, **changed) -> DataFrame:
     """The columns of ``docs`` from the whole rows that ``found`` carries as its ``doc_id``.
 

@@ -307,3 +307,18 @@ def test_pipeline_keeps_documents_without_labels(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2}
+
+
+def test_pipeline_tells_rows_apart_without_ids(spark, scratch):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    a, b, c, d, e = (words(rng, 80) for _ in range(5))
+    # Made-up rows: one loaded twice, an id with two texts, copies with and without an id, none with an id.
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, b), (None, d), (None, d), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (2, c), (None, d), (None, e)])
+    spark.createDataFrame([(1, c), (2, e)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter([(1, a), (2, b), (None, d)])
