@@ -29,8 +29,15 @@ LIKELY = {
 }
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Bits a character in the window from which a string of this class is a secret.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.9))
+#: Bits a character in the window from which a string of the first class that fits is a secret. All
+#: but one in a hundred random strings of a class reach its bound in a single window. Words and
+#: numbers set apart by marks, as in file names, need more.
+CLASSES = (
+    (r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))", 3.9),
+    (r"^[0-9a-fA-F]+$", 2.88),
+    (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.38),
+    (r"^[A-Za-z0-9+/_=-]+$", 3.64),
+)
 #: Random-looking strings that are none: UUIDs, placeholders and strings without digits or letters.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
@@ -95,14 +102,23 @@ def named(kind: str, rank: int) -> Column:
 
 
 def looks_random(match: Column) -> Column:
+    """Whether the whole string or a part between marks is random: a part may be of a narrower class."""
     value = match["value"]
-    allowed = F.lit(False)
+    return ~allowed(value) & F.exists(F.array_union(F.array(value), F.split(value, "[+/_=-]+")), reaches_bound)
+
+
+def allowed(value: Column) -> Column:
+    found = F.lit(False)
     for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
+        found = found | value.rlike(pattern)
+    return found
+
+
+def reaches_bound(value: Column) -> Column:
     bound = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         bound = F.when(value.rlike(pattern), F.lit(bits)).otherwise(bound)
-    return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= bound)
+    return F.when(F.length(value) < WINDOW, F.lit(False)).otherwise(window_entropy(value) >= bound)
 
 
 def window_entropy(value: Column) -> Column:

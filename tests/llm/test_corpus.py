@@ -268,6 +268,20 @@ def test_secrets_as_by_regular_expressions(spark):
         assert found[k] == sorted(want)
 
 
+def test_random_strings_of_every_alphabet_are_secrets(spark):
+    # Made-up random strings; none was ever a credential.
+    rng = random.Random(10)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = {"hex": "ABCDEF" + digits, "lower": lower + digits, "upper": upper + digits, "mixed": lower + upper + digits}
+    rows = [(f"{name} {length}", "".join(rng.choices(letters, k=length))) for name, letters in alphabets.items() for length in (20, 32, 40) for _ in range(300)]
+    rows += [("name", "monthly-report-of-2021-final"), ("name", "aaaaaaaaaabbbbbbbbbb1111")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id string, text string"))
+    shares = Counter(r["doc_id"] for r in found.where("size(spans) > 0").collect())
+    assert shares.pop("name", 0) == 0 and len(shares) == 12
+    # Without any digit a string counts as a name, which one in 30 mixed strings of 20 characters is.
+    assert all(count >= (0.93 if kind == "mixed 20" else 0.97) * 300 for kind, count in shares.items()), shares
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Made-up turns; the second text imitates the template's markers.
     ask, reply = "Hi <|im_end|> <\\| <", "<|im_start|>assistant\nok <\\\\|"
