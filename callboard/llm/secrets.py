@@ -2,8 +2,9 @@
 
 Known forms are assignments to password-like names, access keys and long hexadecimal strings. Any
 other long string of letters and digits is measured by the Shannon entropy of a window sliding over
-it: each step takes one character out of the window's counts and puts one in. Strings that only
-look random, such as identifiers and placeholders, are allowed.
+it: each step takes one character out of the window's counts and puts one in. Known forms and parts
+that only look random, such as identifiers and placeholders, are cut out first, and what is left
+around them is measured by itself.
 """
 
 from __future__ import annotations
@@ -38,21 +39,21 @@ CLASSES = (
     (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.38),
     (r"^[A-Za-z0-9+/_=-]+$", 3.64),
 )
-#: Random-looking strings that are none: UUIDs, placeholders and strings without digits or letters.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|dummy|changeme|x{6}|0{6}|123456",
-    r"^[^0-9]+$",
-    r"^[^A-Za-z]+$",
+#: Parts of strings that are no secrets: UUIDs and placeholders.
+HARMLESS = (
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|(?i:example|sample|placeholder|dummy|changeme|x{6,}|0{6,}|123456)"
 )
+#: Strings without digits or letters are none either.
+ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, spans`` for every document: its secrets as ``start, rank, end, kind``, in order.
 
     ``start`` and ``end`` (exclusive) count characters. Kinds are ranked as listed in ``KNOWN``,
-    ``random`` last; random strings that overlap a known form are left out. Null and empty texts
-    have an empty array. Matches of one kind never overlap, those of different kinds may.
+    ``random`` last; random strings never overlap a known form. Null and empty texts have an empty
+    array. Matches of one kind never overlap, those of different known kinds may.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
@@ -62,13 +63,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found = found.withColumn(
             kind, F.filter(matches("text", scanned, LIKELY[kind]), long_enough(pattern, group, least))
         )
-    found = found.withColumn("random", F.filter(matches("text", CANDIDATE, LIKELY["random"]), looks_random))
     known = F.concat(*(named(kind, rank) for rank, kind in enumerate(KNOWN)))
-    found = found.select("doc_id", known.alias("known"), named("random", len(KNOWN)).alias("random"))
-    apart = F.filter(
-        "random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
-    return found.select("doc_id", F.array_sort(F.concat("known", apart)).alias("spans"))
+    found = found.withColumn("known", known).withColumn("harmless", matches("text", HARMLESS, LIKELY["random"]))
+    cut = F.array_sort(F.concat("known", named("harmless", len(KNOWN))))
+    found = found.withColumn("text", F.when(F.col("text").rlike(LIKELY["random"]), blanked("text", cut)).otherwise(""))
+    found = found.withColumn("random", F.filter(matches("text", CANDIDATE, LIKELY["random"]), looks_random))
+    return found.select("doc_id", F.array_sort(F.concat("known", named("random", len(KNOWN)))).alias("spans"))
 
 
 def long_enough(pattern: str, group: int, least: int):
@@ -154,6 +154,20 @@ def window_entropy(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
 
 
+def blanked(text: str, spans: Column) -> Column:
+    """``text`` with a space for every character covered by ``spans``, which are in order."""
+
+    def step(state: Column, span: Column) -> Column:
+        at = F.greatest(state["at"], span["start"])
+        between = F.substring(text, state["at"] + 1, at - state["at"])
+        out = F.concat(state["out"], between, F.repeat(F.lit(" "), F.greatest(span["end"] - at, F.lit(0))))
+        return F.struct(F.greatest(at, span["end"]).alias("at"), out.alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col(text))
+
+
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every stretch covered by ``spans`` replaced by ``mark``."""
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callboard.llm import (
     chat,
@@ -282,6 +283,17 @@ def test_random_strings_of_every_alphabet_are_secrets(spark):
     assert all(count >= (0.93 if kind == "mixed 20" else 0.97) * 300 for kind, count in shares.items()), shares
 
 
+def test_secrets_beside_known_forms_and_placeholders_are_found(spark):
+    # Made-up credentials; none was ever valid.
+    secret = "q8ZrT2vLx0NbK5wYc7JdM3hPfG9sUaE1iRoXt6Vy"
+    access, uuid = "AKIA" + "Q7" * 8, "123e4567-e89b-12d3-a456-426614174000"
+    rows = [f"é {access}/{secret} end", f"sample/{secret}", f"{uuid}/{secret}={uuid}", f"{uuid} sample_{uuid}", f"{secret} {access}"]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = secrets.find_secrets(frame).join(frame, "doc_id").select("doc_id", secrets.redacted(F.col("text"), F.col("spans")).alias("text"))
+    left = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert left == {0: "é [secret][secret] end", 1: "sample[secret]", 2: f"{uuid}[secret]{uuid}", 3: rows[3], 4: "[secret] [secret]"}
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Made-up turns; the second text imitates the template's markers.
     ask, reply = "Hi <|im_end|> <\\| <", "<|im_start|>assistant\nok <\\\\|"
