@@ -125,6 +125,20 @@ def test_shared_passages_are_found_and_other_text_is_left(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_paragraphs_repeat_with_a_replaced_word(spark):
+    rng = random.Random(13)
+    own = lambda: words(rng, 40)
+    long, short, tiny = words(rng, 60).split(), words(rng, 12), "so ends it"
+    changed = " ".join([*long[:30], "changed", *long[31:]])
+    rows = [(1, "\n".join([own(), " ".join(long), short, own(), tiny]))]
+    rows += [(2, f"{own()}\n{changed}\n{own()}"), (3, f"{own()}\n\n{short.upper()}\r\n{own()}"), (4, f"{tiny}\n{own()}"), (5, own())]
+    # A quarter of a paragraph is too little.
+    rows.append((6, " ".join([*long[:15], *words(rng, 4).split()])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {tuple(r) for r in found.select("doc_id", "start_word", "end_word", "first_doc_id", "first_word").collect()}
+    assert got == {(2, 40, 100, 1, 40), (3, 40, 52, 1, 100), (4, 0, 3, 1, 152)}
+
+
 def test_equal_windows_share_a_minimum():
     values = np.random.default_rng(1).integers(0, 50, 400)
     chosen = set(window_minima(values, 9).tolist())
