@@ -100,11 +100,17 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
 
 
 def schema_fingerprint() -> Column:
-    """A hash of column ``record``'s field paths in order; fields of the objects in a list count as nested."""
+    """A hash of column ``record``'s field paths in order; fields of all objects in a list count as nested.
+
+    Whatever else stands in a list of objects, save null, counts as a field without a name.
+    """
     paths = F.expr(
-        """flatten(transform(json_object_keys(record), key -> coalesce(
-               transform(json_object_keys(get_json_object(record, concat('$.', key, '[0]'))), name -> concat(key, '[].', name)),
-               array(key))))"""
+        """flatten(transform(json_object_keys(record), key -> if(
+               json_object_keys(get_json_object(record, concat('$.', key, '[0]'))) is null,
+               array(key),
+               array_distinct(flatten(transform(
+                   filter(from_json(get_json_object(record, concat('$.', key)), 'array<string>'), item -> item is not null),
+                   item -> transform(coalesce(json_object_keys(item), array('')), name -> concat(key, '[].', name))))))))"""
     )
     return F.when(paths.isNotNull(), F.xxhash64(F.array_join(F.array_sort(paths), ",")))
 

@@ -322,12 +322,15 @@ def test_chats_of_every_layout_read_back(spark):
         {"unknown": 1},
     ]
     rows = [*((k, json.dumps(r)) for k, r in enumerate(records)), (5, None), (6, "no json")]
+    # A later message with another field, or none, is not of the layout: its text would be lost.
+    first = {"role": "user", "content": ask}
+    rows += [(k, json.dumps({"messages": [first, later]})) for k, later in ((7, {"role": "assistant", "text": reply}), (8, reply))]
     found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, record string"))
     read = found.select("conv_id", "formatted", chat.read_turns(found["formatted"]).alias("turns"), chat.learned_text(found["formatted"], found["loss_mask"]).alias("learned"))
     got = {r["conv_id"]: r for r in read.collect()}
     for k in range(4):
         assert [tuple(t) for t in got[k]["turns"]] == turns and got[k]["learned"] == reply
-    assert all(got[k]["formatted"] is None for k in (4, 5, 6))
+    assert all(got[k]["formatted"] is None for k in (4, 5, 6, 7, 8))
 
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
