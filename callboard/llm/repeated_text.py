@@ -1,11 +1,10 @@
 """Removing text that an earlier document already has, however it is cut into lines or words.
 
-Which stretches of ``length`` bytes repeat is found by prefix doubling: positions are named by the
-bytes that start there, longer stretches by the names of their parts, and after each step positions
-whose name occurs in one document only drop out, as nothing longer can repeat there. The names are
-hashes, so two parts are named together without a search; counting the names over all documents is
-the distributed step. The first step needs not look at every position: of each ``length`` bytes it
-takes the short stretch with the smallest hash, which lies at the same place in every copy.
+Which stretches of ``length`` bytes repeat is found by fingerprints of two lengths. Of each
+``length`` bytes the short stretch with the smallest hash is taken, which lies at the same place in
+every copy, and its hash is counted over all documents. Only where such a short stretch occurs in
+several documents are whole stretches of ``length`` bytes hashed, straight from the text, and
+compared over all documents too.
 """
 
 from __future__ import annotations
