@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callboard.llm import (
     decontamination,
     embeddings,
+    exact_copies,
     language,
     ngram_scores,
     packing,
@@ -17,6 +18,8 @@ from callboard.llm import (
     repeated_text,
     secrets,
     simhash,
+    source_audit,
+    whitening,
 )
 
 
@@ -96,3 +99,18 @@ def first_occurrences(spark: SparkSession, tables: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """The passages to remove from documents because an earlier document has them too."""
     return passages.repeated_passages(read(spark, tables, "documents"))
+
+
+def identical_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document the one that stays of all with the same text, white space aside."""
+    return exact_copies.exact_copies(read(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings along their 32 directions of largest spread, each rescaled to variance one."""
+    return whitening.whitened_vectors(read(spark, tables, "embeddings"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and its typical terms."""
+    return source_audit.source_divergence(read(spark, tables, "documents"))
