@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callboard.llm.lookups import look_up
 
-BLOCK_CHARS = 4096
+BLOCK_CHARS = 16384
 ADDRESS = ["high", "low"]
 
 

@@ -8,8 +8,8 @@ neither of two sources has add the same difference and are counted in one go.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-#: Counts kept in a task before they are handed on.
-HELD = 500_000
+#: Terms counted in a task, repeated ones once a document, before the counts are handed on.
+HELD = 1_000_000
 #: Terms and sources laid over each other at once.
 BLOCK_TERMS, BLOCK_SOURCES = 2048, 512
 GROUP = ["lang", "source"]
@@ -45,12 +45,11 @@ def source_divergence(
     """
     blank = lambda name: F.coalesce(F.col(name), F.lit(""))
     docs = docs.select(blank(lang_col).alias("lang"), blank(source_col).alias("source"), blank(text_col).alias("text"))
-    found = term_counts(docs)
-    # Rows without a source have the documents of the whole language.
-    kept = found.where("source is null AND docs >= " + str(int(min_docs))).select("lang", "term", F.col("count").alias("lang_count"))
-    counts = found.where("source is not null").join(kept, ["lang", "term"]).select(*GROUP, "term", "count", "lang_count").checkpoint()
+    counts = kept_terms(docs, min_docs).checkpoint()
+    kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
+    counts = counts.join(kept, ["lang", "term"]).checkpoint()
 
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total")).checkpoint()
+    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     groups = (
         docs.select(*GROUP)
         .distinct()
@@ -76,8 +75,8 @@ def ranked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, count, docs``: how often terms occur, per source and, with a null source, per language."""
+def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``lang, source, term, count`` of all terms that are in ``min_docs`` documents of their language."""
     seeds = {"high": 0, "low": 1}
     docs = docs.select("*", *(F.xxhash64(F.lit(seed), "text").alias(name) for name, seed in seeds.items()))
     same = ["lang", *seeds]
@@ -85,38 +84,59 @@ def term_counts(docs: DataFrame) -> DataFrame:
     copies = copies.groupBy(*same).agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
     texts = docs.groupBy(*same).agg(F.first("text").cast("binary").alias("text"))
     distinct = texts.join(copies, same).select("lang", "sources", "text")
-    schema = "lang string, source string, term string, count long, docs long"
-    counts = distinct.mapInArrow(count_terms, schema)
-    return counts.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")).checkpoint()
+    # One row for a term of each task, so that the many rare terms are sent once and not once a source.
+    schema = "lang string, term string, docs long, sources array<string>, counts array<long>"
+    parts = distinct.mapInArrow(count_terms, schema)
+    all_docs = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    kept = parts.withColumn("docs", all_docs).where(F.col("docs") >= min_docs)
+    uses = kept.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")).alias("source", "count"))
+    return uses.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"))
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    docs: Counter = Counter()
+    docs: defaultdict[str, Counter] = defaultdict(Counter)
+    counts: defaultdict[str, defaultdict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+    held = 0
     for batch in batches:
         for lang, sources, text in zip(*(batch[name] for name in ("lang", "sources", "text")), strict=True):
-            lang, sources = lang.as_py(), [(s["source"], s["copies"]) for s in sources.as_py()]
-            total = sum(copies for _, copies in sources)
-            terms = Counter(TERM.findall(text.as_py().lower()))
-            for source, copies in [*sources, (None, total)]:
-                for term, count in terms.items():
-                    counts[lang, source, term] += count * copies
-            for term in terms:
-                docs[lang, None, term] += total
-            if len(counts) > HELD:
-                yield counted(counts, docs)
-                counts, docs = Counter(), Counter()
-    yield counted(counts, docs)
-
-
-def counted(counts: Counter, docs: Counter) -> pa.RecordBatch:
-    langs, sources, terms = zip(*counts, strict=True) if counts else ((), (), ())
+            lang, terms, total = lang.as_py(), TERM.findall(text.as_py().lower()), 0
+            for source, copies in ((s["source"], s["copies"]) for s in sources.as_py()):
+                add(counts[lang][source], terms, copies)
+                total += copies
+            different = set(terms)
+            add(docs[lang], different, total)
+            held += len(different)
+            if held > HELD:
+                yield from (counted(lang, docs[lang], counts[lang]) for lang in docs)
+                docs.clear()
+                counts.clear()
+                held = 0
+    yield from (counted(lang, docs[lang], counts[lang]) for lang in docs)
+
+
+def add(counter: Counter, terms: Collection[bytes], copies: int) -> None:
+    """Count every one of ``terms`` as often as there are copies of their text."""
+    if copies == 1:
+        counter.update(terms)
+    else:
+        counter.update({term: count * copies for term, count in Counter(terms).items()})
+
+
+def counted(lang: str, docs: Counter, sources: dict[str, Counter]) -> pa.RecordBatch:
+    """A row for each term with its documents, and its count for every source that has it."""
+    numbers = dict(zip(docs, range(len(docs)), strict=True))
+    terms = np.concatenate([np.fromiter(map(numbers.get, own), np.int64, len(own)) for own in sources.values()])
+    counts = np.concatenate([np.fromiter(own.values(), np.int64, len(own)) for own in sources.values()])
+    source = np.repeat(np.arange(len(sources)), [len(own) for own in sources.values()])
+    order = np.argsort(terms, kind="stable")
+    ends = np.searchsorted(terms[order], np.arange(len(docs) + 1)).astype(np.int32)
+    names = pa.array(list(sources), pa.string()).take(pa.array(source[order]))
     columns = {
-        "lang": pa.array(langs, pa.string()),
-        "source": pa.array(sources, pa.string()),
-        "term": pa.array(terms, pa.binary()).cast(pa.string()),
-        "count": pa.array(counts.values(), pa.int64()),
-        "docs": pa.array([docs[key] for key in counts], pa.int64()),
+        "lang": pa.array([lang] * len(docs), pa.string()),
+        "term": pa.array(docs, pa.binary()).cast(pa.string()),
+        "docs": pa.array(docs.values(), pa.int64()),
+        "sources": pa.ListArray.from_arrays(ends, names),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order])),
     }
     return pa.record_batch(columns)
 
