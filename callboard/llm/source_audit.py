@@ -7,12 +7,14 @@ neither of two sources has add the same difference and are counted in one go.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,11 +87,12 @@ def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     texts = docs.groupBy(*same).agg(F.first("text").cast("binary").alias("text"))
     distinct = texts.join(copies, same).select("lang", "sources", "text")
     # One row for a term of each task, so that the many rare terms are sent once and not once a source.
-    schema = "lang string, term string, docs long, sources array<string>, counts array<long>"
+    schema = "lang string, term string, docs long, uses string"
     parts = distinct.mapInArrow(count_terms, schema)
     all_docs = F.sum("docs").over(Window.partitionBy("lang", "term"))
     kept = parts.withColumn("docs", all_docs).where(F.col("docs") >= min_docs)
-    uses = kept.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")).alias("source", "count"))
+    uses = F.from_json(F.concat(F.lit("{"), "uses", F.lit("}")), "map<string,long>")
+    uses = kept.select("lang", "term", F.explode(uses).alias("source", "count"))
     return uses.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"))
 
 
@@ -123,20 +126,20 @@ def add(counter: Counter, terms: Collection[bytes], copies: int) -> None:
 
 
 def counted(lang: str, docs: Counter, sources: dict[str, Counter]) -> pa.RecordBatch:
-    """A row for each term with its documents, and its count for every source that has it."""
+    """A row for each term with its documents, and as JSON its count for every source that has it."""
     numbers = dict(zip(docs, range(len(docs)), strict=True))
     terms = np.concatenate([np.fromiter(map(numbers.get, own), np.int64, len(own)) for own in sources.values()])
     counts = np.concatenate([np.fromiter(own.values(), np.int64, len(own)) for own in sources.values()])
     source = np.repeat(np.arange(len(sources)), [len(own) for own in sources.values()])
     order = np.argsort(terms, kind="stable")
     ends = np.searchsorted(terms[order], np.arange(len(docs) + 1)).astype(np.int32)
-    names = pa.array(list(sources), pa.string()).take(pa.array(source[order]))
+    names = pa.array(map(json.dumps, sources), pa.string()).take(pa.array(source[order]))
+    uses = pc.binary_join_element_wise(names, pa.array(counts[order]).cast(pa.string()), ":")
     columns = {
         "lang": pa.array([lang] * len(docs), pa.string()),
         "term": pa.array(docs, pa.binary()).cast(pa.string()),
         "docs": pa.array(docs.values(), pa.int64()),
-        "sources": pa.ListArray.from_arrays(ends, names),
-        "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order])),
+        "uses": pc.binary_join(pa.ListArray.from_arrays(ends, uses), ","),
     }
     return pa.record_batch(columns)
 
