@@ -17,18 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.llm.packed_texts import unpack_text, with_packed
+
 BLOCK_CHARS = 8_000_000
 #: Bytes whose hashes are worked out at once.
 SLICE = 1 << 18
 
 
 def deal_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``block, doc_id, text`` with null texts empty, and the number of blocks."""
+    """``block, doc_id, text`` with texts packed and null ones empty, and the number of blocks."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     chars = docs.agg(F.sum(F.length(text) + 100)).first()[0] or 1
     blocks = -(-chars // BLOCK_CHARS)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    return rows.select(block_of("doc_id", blocks).alias("block"), "doc_id", "text").repartition("block"), blocks
+    rows = rows.select(block_of("doc_id", blocks).alias("block"), "doc_id", "text")
+    return with_packed(rows).repartition("block"), blocks
 
 
 def block_of(doc_id: str, blocks: int) -> Column:
@@ -207,4 +210,4 @@ def sliding(choose: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 
 def documents(ids: np.ndarray, texts: pa.ChunkedArray) -> Iterator[tuple[int, bytes]]:
     for doc_id, text in zip(ids.tolist(), texts, strict=True):
-        yield doc_id, text.as_py().encode()
+        yield doc_id, unpack_text(text.as_py())

@@ -20,12 +20,16 @@ def deal_buckets(
 ) -> DataFrame:
     """Rows of buckets with company, dealt and sorted by bucket and pair of blocks.
 
+    Of buckets that hold the same rows only the first by ``keys`` is dealt.
+
     Adds ``own_block``, ``low_block`` and ``high_block``. Within a pair of two different blocks
     only rows of different ``own_block`` need comparing; a block paired with itself covers the rest.
     ``details`` has wide columns for each ``row_id``, which then travel once less.
     """
-    crowds = members.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"), F.count("*").alias("rows"))
-    crowds = crowds.where("rows > 1").drop("rows")
+    same = [F.count("*").alias("rows"), F.min(row_id).alias("first"), F.bit_xor(F.xxhash64(row_id)).alias("all")]
+    crowds = members.groupBy(*keys).agg(*same).where("rows > 1")
+    crowds = crowds.groupBy("rows", "first", "all").agg(F.min(F.struct(*keys)).alias("keys"))
+    crowds = crowds.select("keys.*", F.ceil(F.col("rows") / block_rows).alias("blocks"))
     own = F.pmod(F.xxhash64(row_id), F.col("blocks"))
     pair = [*keys, "low_block", "high_block"]
     crowded = members.join(crowds, keys)

@@ -36,11 +36,13 @@ from callboard.llm.ngram_scores import ngrams
 SHINGLE = 5
 WINDOW = 24
 PASSAGE_WORDS = 26
-ROWS = 2
+ROWS = 3
 RECALL = 0.99
 BLOCK_ROWS = 2048
 #: Shingles compared at once.
 COMPARED = 1 << 18
+#: The bits of a band's key that are kept: short keys that are equal by chance only cost a comparison.
+KEY_BITS = np.uint64((1 << 64) - (1 << 20))
 SEVERAL_DOCUMENTS, SEVERAL_PASSAGES = 1, 2
 
 
@@ -143,7 +145,7 @@ class Passages:
                 key = np.full(len(start), band, dtype=np.uint64)
                 for factor in factors[band * ROWS : (band + 1) * ROWS]:
                     key = key << np.uint64(32) ^ mix(key) ^ np.minimum.reduceat(short * factor, ranges)[::2]
-                keys[:, band] = mix(key)
+                keys[:, band] = mix(key) & KEY_BITS
             own = owner[start]
             before = np.searchsorted(owner, own)
             node = mix(sums[high] - sums[low])

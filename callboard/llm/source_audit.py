@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callboard.llm.packed_texts import unpack_text, with_packed
+
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Terms counted in a task, repeated ones once a document, before the counts are handed on.
 HELD = 1_000_000
@@ -84,7 +86,7 @@ def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     same = ["lang", *seeds]
     copies = docs.groupBy(*same, "source").agg(F.count("*").alias("copies"))
     copies = copies.groupBy(*same).agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
-    texts = docs.groupBy(*same).agg(F.first("text").cast("binary").alias("text"))
+    texts = with_packed(docs.select(*same, "text")).groupBy(*same).agg(F.first("text").alias("text"))
     distinct = texts.join(copies, same).select("lang", "sources", "text")
     # One row for a term of each task, so that the many rare terms are sent once and not once a source.
     schema = "lang string, term string, docs long, uses string"
@@ -102,7 +104,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = 0
     for batch in batches:
         for lang, sources, text in zip(*(batch[name] for name in ("lang", "sources", "text")), strict=True):
-            lang, terms, total = lang.as_py(), TERM.findall(text.as_py().lower()), 0
+            lang, terms, total = lang.as_py(), TERM.findall(unpack_text(text.as_py()).lower()), 0
             for source, copies in ((s["source"], s["copies"]) for s in sources.as_py()):
                 add(counts[lang][source], terms, copies)
                 total += copies
