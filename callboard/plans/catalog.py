@@ -21,7 +21,17 @@ from callboard.functions.columns import (
     rounded_ratio_decimal,
 )
 from callboard.operators import grouping, ranking, relational
-from callboard.plans import approximate, department_reports, insights, quality, sales_feed, sales_reports, staff_changes
+from callboard.plans import (
+    approximate,
+    customers,
+    department_reports,
+    insights,
+    quality,
+    sales_feed,
+    sales_reports,
+    spelling,
+    staff_changes,
+)
 from callboard.sources.staff_lines import parse_staff_lines
 from callboard.sources.tables import read_inputs, read_table
 
@@ -377,3 +387,32 @@ def department_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: sales, units, companies, callers and share of all units."""
     return insights.country_reach(read_table(spark, tables_dir, "deals"))
+
+
+# Customers over time, and cleaner inputs.
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per department when the month closed, and after later corrections."""
+    feed, calls = (read_table(spark, tables_dir, name) for name in ("sales_feed", "call_stats"))
+    return sales_feed.restated_months(feed, calls)
+
+
+def buying_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's purchases in episodes parted by more than two quiet weeks."""
+    return customers.buying_episodes(read_table(spark, tables_dir, "sales_feed"))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many companies keep buying, by month of first purchase."""
+    return customers.customer_cohorts(read_table(spark, tables_dir, "sales_feed"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that companies buy on the same day, oftener than by chance or not."""
+    return customers.products_bought_together(read_table(spark, tables_dir, "sales_feed"))
+
+
+def spelling_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of departments, countries and products that a more frequent one would replace."""
+    return spelling.all_replacements(read_inputs(spark, tables_dir)._asdict())

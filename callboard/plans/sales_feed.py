@@ -36,14 +36,20 @@ def monthly_sales(sales_feed: DataFrame, call_stats: DataFrame) -> DataFrame:
     order = Window.partitionBy("area").orderBy("month")
     follows = F.lag("month").over(order) == F.add_months("month", -1)
     with_previous = months.withColumn("previous_units", F.when(follows, F.lag("units").over(order)))
-    return with_previous.withColumn("change_percent", _change_percent(F.col("units"), F.col("previous_units")))
+    change = F.col("units") - F.col("previous_units")
+    return with_previous.withColumn("change_percent", exact_percent(change, F.col("previous_units")))
 
 
-def _change_percent(now: Column, before: Column) -> Column:
-    """The change as a percentage of ``before``, worked out in whole hundredths of a percent."""
-    change, base = (now - before).cast("decimal(24,0)"), F.abs(before).cast("decimal(24,0)")
-    hundredths = F.floor((F.abs(change) * 20000 + base) / F.nullif(base * 2, F.lit(0)))
-    return F.signum(change) * F.signum(before) * hundredths.cast("double") / 100
+def exact_percent(part: Column, whole: Column) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half away from zero to two decimals.
+
+    Whole numbers are divided without a remainder, as a rounded quotient could end on the wrong
+    side of a half. Null if either is null or ``whole`` is 0.
+    """
+    size, base = F.abs(part).cast("decimal(24,0)") * 20000, F.nullif(F.abs(whole), F.lit(0)).cast("decimal(24,0)")
+    doubled = size + base
+    hundredths = ((doubled - doubled % (base * 2)) / (base * 2)).cast("double")
+    return F.signum(part) * F.signum(whole) * hundredths / 100
 
 
 def next_products(sales_feed: DataFrame, keep: int = 3) -> DataFrame:
@@ -71,3 +77,35 @@ def next_products(sales_feed: DataFrame, keep: int = 3) -> DataFrame:
     totals = pairs.groupBy("product_sold", "next_product").agg(F.sum(F.col("bought") * F.col("times")).alias("followups"))
     most_first = Window.partitionBy("product_sold").orderBy(F.col("followups").desc())
     return totals.withColumn("rank", F.rank().over(most_first)).where(F.col("rank") <= keep)
+
+
+def restated_months(sales_feed: DataFrame, call_stats: DataFrame) -> DataFrame:
+    """Sales and units per department and month as known when the month closed, and as known now.
+
+    Every version of a sale holds from its ``reported_at`` (a missing one is the earliest) until the
+    next one. A month's closing figures count the versions that held when the next month began.
+    Months without sales in either state have no row. Departments count as in ``monthly_sales``.
+    """
+    reports = F.collect_set("reported_at").over(Window.partitionBy("id"))
+    reported = F.col("reported_at")
+    versions = sales_feed.distinct().withColumn("__reports", reports)
+    later = F.array_min(F.filter("__reports", lambda other: reported.isNull() | (other > reported)))
+    standing = F.col("sold_at").isNotNull() & ~F.col("quantity").eqNullSafe(F.lit(0))
+    versions = versions.withColumn("__later", later).where(standing)
+    month = F.trunc(F.to_date("sold_at"), "month")
+    closed = F.add_months(month, 1).cast("timestamp_ntz")
+    in_closing = (reported.isNull() | (reported < closed)) & (F.col("__later").isNull() | (F.col("__later") >= closed))
+    states = {"closing": in_closing, "final": F.col("__later").isNull()}
+    sums = [
+        column
+        for name, holds in states.items()
+        for column in (
+            F.count(F.when(holds, 1)).alias(f"{name}_sales"),
+            F.sum(F.when(holds, F.col("quantity"))).alias(f"{name}_units"),
+        )
+    ]
+    per_caller = versions.groupBy("caller_id", month.alias("month")).agg(*sums)
+    areas = call_stats.select(F.col("id").alias("caller_id"), "area").distinct()
+    totals = [F.sum(f"{name}_{what}").alias(f"{name}_{what}") for name in states for what in ("sales", "units")]
+    months = per_caller.join(areas, "caller_id").groupBy("area", "month").agg(*totals)
+    return months.where((F.col("closing_sales") > 0) | (F.col("final_sales") > 0))

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # Call counts per employee (dataset one).
@@ -43,6 +44,20 @@ DEALS = StructType(
     ]
 )
 
+# One row per message about a dated sale; later messages correct earlier ones.
+SALES_FEED = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("sold_at", TimestampNTZType()),
+        StructField("reported_at", TimestampNTZType()),
+        StructField("caller_id", LongType()),
+        StructField("company", StringType()),
+        StructField("country", StringType()),
+        StructField("product_sold", StringType()),
+        StructField("quantity", LongType()),
+    ]
+)
+
 # A CSV export kept as raw text, one row per line of the file.
 STAFF_LINES = StructType(
     [

@@ -66,16 +66,16 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     return _read(spark, path, multiLine=multi_line)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV file with declared column types, binding columns by header name.
 
     The header decides the order of the columns in the file, so a file with its columns in
     another order loads the same values. Raises ``InputMissingError`` for a missing path and
     ``ValueError`` when the header lacks a declared column; a value that does not fit its type
     fails the read (``FAILFAST``). Extra columns are ignored. Returns the declared columns in
-    declared order.
+    declared order. Line breaks in values and ``multi_line`` are as for ``scan_csv``.
     """
-    header = _read(spark, path).columns
+    header = _read(spark, path, multiLine=multi_line).columns
     missing = [field.name for field in schema if field.name not in header]
     if missing:
         raise ValueError(f"{path}: header {header} lacks declared columns {missing}")
@@ -83,7 +83,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     file_schema = StructType(
         [declared.get(name, StructField(name, StringType())) for name in header]
     )
-    typed = _read(spark, path, file_schema, enforceSchema="false", mode="FAILFAST")
+    typed = _read(spark, path, file_schema, enforceSchema="false", mode="FAILFAST", multiLine=multi_line)
     return typed.select(*schema.names)
 
 

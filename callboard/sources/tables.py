@@ -32,11 +32,12 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(*(read_table(spark, tables_dir, name) for name in INPUT_SCHEMAS))
 
 
-def load_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
+def load_inputs(spark: SparkSession, paths: Mapping[str, str], multi_line: bool = True) -> Inputs:
     """Read the three CSV inputs with declared types, bound by header name.
 
     ``paths`` maps ``call_stats``, ``staff_profiles`` and ``deals`` to files. All paths are
     checked before any data is read, so a missing one fails the run before it writes anything.
+    Without ``multi_line`` large files are split over tasks and no value may hold a line break.
     """
     absent = [name for name in INPUT_SCHEMAS if name not in paths]
     if absent:
@@ -44,7 +45,7 @@ def load_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
     # Each file's header is read by a small Spark job; the three are independent.
     with ThreadPoolExecutor(max_workers=len(INPUT_SCHEMAS)) as pool:
         futures = {
-            name: pool.submit(read_typed_csv, spark, paths[name], schema)
+            name: pool.submit(read_typed_csv, spark, paths[name], schema, multi_line)
             for name, schema in INPUT_SCHEMAS.items()
         }
         return Inputs(**{name: future.result() for name, future in futures.items()})

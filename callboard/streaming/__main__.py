@@ -13,10 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from callboard.streaming import reports
+from callboard.schemas import DEALS, SALES_FEED
+from callboard.streaming import daily_sales, reports
 from callboard.streaming.running_totals import compact_changelog, sales_stream
 
-# Streamed totals by name: how to start them, and their keys and schema.
+# Streamed totals over sales by name: how to start them, and their keys and schema.
 STREAMS = {
     "country_product_units": (
         reports.start_country_product_units, reports.COUNTRY_PRODUCT_KEYS, reports.COUNTRY_PRODUCT_SCHEMA
@@ -30,7 +31,7 @@ STREAMS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m callboard.streaming", description="Run a streamed total.")
-    parser.add_argument("stream", choices=sorted(STREAMS))
+    parser.add_argument("stream", choices=sorted([*STREAMS, "daily_sales"]))
     parser.add_argument("--source", required=True, help="folder where sales files arrive")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder in shared storage")
     parser.add_argument("--changelog", required=True, help="folder of per-batch changes")
@@ -42,14 +43,19 @@ def main(argv: list[str] | None = None) -> int:
     from callboard.session import build_session
 
     spark = build_session("callboard-stream-" + args.stream)
-    start, keys, schema = STREAMS[args.stream]
-    sales = sales_stream(spark, args.source, args.max_files, "csv" if args.csv else "parquet")
+    if args.stream == "daily_sales":
+        start, arriving = daily_sales.start_daily_sales, SALES_FEED
+    else:
+        (start, keys, schema), arriving = STREAMS[args.stream], DEALS
+    sales = sales_stream(spark, args.source, args.max_files, "csv" if args.csv else "parquet", arriving)
     if args.every:
         query = start(sales, args.checkpoint, args.changelog, available_now=False, processing_time=args.every)
     else:
         query = start(sales, args.checkpoint, args.changelog)
     query.awaitTermination()
-    if args.compact and not args.every:
+    if args.compact and not args.every and args.stream == "daily_sales":
+        daily_sales.compact_daily_sales(spark, args.changelog)
+    elif args.compact and not args.every:
         compact_changelog(spark, args.changelog, keys, schema)
     return 0
 

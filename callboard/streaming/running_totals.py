@@ -17,24 +17,29 @@ the read. Compact while the stream is stopped, for example after an ``availableN
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from callboard.schemas import DEALS
 from callboard.sources.csv import READ_OPTIONS
 
 
 def sales_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+    schema: StructType = DEALS,
 ) -> DataFrame:
     """Sales read as an unbounded stream of files arriving in ``source``: Parquet, or CSV exports
     with a header (``file_format="csv"``, read with the same options as the batch inputs, so
     empty texts and nulls stay apart)."""
-    reader = spark.readStream.schema(DEALS).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format)
     if file_format == "csv":
         reader = reader.options(**READ_OPTIONS)
     if max_files_per_trigger:
@@ -56,17 +61,20 @@ def write_changelog(
     changelog: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the stream of ``totals`` into ``changelog``, one folder per micro-batch.
 
     With ``available_now`` the query processes what has arrived and stops (a scheduled run);
-    otherwise it runs every ``processing_time``. Restarting with the same ``checkpoint`` resumes
+    otherwise it runs every ``processing_time``. ``combine`` may sum up the rows of a micro-batch
+    before they are written. Restarting with the same ``checkpoint`` resumes
     exactly after the last committed batch.
     """
     root = changelog.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        rows = combine(batch) if combine else batch
+        rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -94,7 +102,7 @@ def snapshot_folder(changelog: str) -> str:
     return changelog.rstrip("/") + "_snapshots"
 
 
-def _changes_since_snapshot(spark: SparkSession, changelog: str, schema: str) -> DataFrame | None:
+def changes_so_far(spark: SparkSession, changelog: str, schema: str) -> DataFrame | None:
     """The latest snapshot (if any) and the changelog batches after it, with ``batch_id``."""
     log = _read_batches(spark, changelog, schema)
     snapshots = _read_batches(spark, snapshot_folder(changelog), schema)
@@ -123,7 +131,7 @@ def current_totals(spark: SparkSession, changelog: str, keys: Sequence[str], sch
     Empty when no batch has been written yet.
     """
     keys = list(keys)
-    log = _changes_since_snapshot(spark, changelog, schema)
+    log = changes_so_far(spark, changelog, schema)
     if log is None:
         return spark.createDataFrame([], schema)
     return _latest(log, keys).drop("batch_id")
@@ -133,7 +141,14 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str],
     """Write the current totals as a snapshot tagged with the latest batch id and return that
     id (None when there is nothing to compact). Run it while the stream is stopped. Without a new
     batch since the last snapshot, that snapshot stays as it is."""
-    log = _changes_since_snapshot(spark, changelog, schema)
+    return write_snapshot(spark, changelog, schema, lambda log: _latest(log, list(keys)).drop("batch_id"))
+
+
+def write_snapshot(
+    spark: SparkSession, changelog: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write what ``combine`` makes of all changes so far as the snapshot of the latest batch."""
+    log = changes_so_far(spark, changelog, schema)
     if log is None:
         return None
     newest = log.agg(F.max("batch_id")).first()[0]
@@ -142,6 +157,5 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str],
     snapshots = _read_batches(spark, snapshot_folder(changelog), schema)
     if snapshots is not None and snapshots.agg(F.max("batch_id")).first()[0] == newest:
         return newest
-    current = _latest(log, list(keys)).drop("batch_id")
-    current.write.mode("overwrite").parquet(f"{snapshot_folder(changelog)}/batch_id={newest}")
+    combine(log).write.mode("overwrite").parquet(f"{snapshot_folder(changelog)}/batch_id={newest}")
     return newest

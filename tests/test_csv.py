@@ -142,3 +142,9 @@ def test_report_can_be_written_as_parts(spark, scratch):
     counts = {r["report"]: r["rows"] for r in write_reports(spark, reports, scratch).collect()}
     assert counts == {"big": 300}
     assert len(_data_files(str(Path(scratch) / "big"))) > 1
+
+
+def test_typed_read_keeps_line_breaks_in_values(spark, tmp_path):
+    path = _write_text(tmp_path / "s", 'id,name,address,sales_amount\n1,Ann,"Street 1\n1234 AB, City",9.5\n2,Bob,,1\n')
+    rows = read_typed_csv(spark, path, STAFF_PROFILES).collect()
+    assert [tuple(r) for r in rows] == [(1, "Ann", "Street 1\n1234 AB, City", "9.5"), (2, "Bob", None, "1")]

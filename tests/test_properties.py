@@ -175,12 +175,12 @@ def _brute_rank(rows, max_rank):
 
 
 @SETTINGS
-@given(group_values, st.sampled_from([None, 1, 3]), st.sampled_from([0, 1_000_000]))
-def test_rank_within_matches_brute_force(spark, rows, max_rank, broadcast_rows):
+@given(group_values, st.sampled_from([None, 1, 3]))
+def test_rank_within_matches_brute_force(spark, rows, max_rank):
     from callboard.operators import rank_within
 
     df = spark.createDataFrame(rows, "area string, v long")
-    got = rank_within(df, ["area"], "v", max_rank=max_rank, broadcast_rows=broadcast_rows)
+    got = rank_within(df, ["area"], "v", max_rank=max_rank)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_rank(rows, max_rank)
 
 
