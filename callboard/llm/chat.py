@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
 START, END = "<|im_start|>", "<|im_end|>"
+#: Texts may be as long as a string can be.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class MessageList:
                 role = F.when(message[self.role] == old, F.lit(new)).otherwise(role)
             return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(message[self.text], F.lit("")).alias("text"))
 
-        return F.transform(F.from_json(record, schema)[self.messages], turn)
+        return F.transform(F.from_json(record, schema, ANY_LENGTH)[self.messages], turn)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class NamedFields:
         return [name for name, _ in self.fields]
 
     def turns(self, record: Column) -> Column:
-        parsed = F.from_json(record, "struct<" + ",".join(f"`{name}`:string" for name in self.paths()) + ">")
+        parsed = F.from_json(record, "struct<" + ",".join(f"`{name}`:string" for name in self.paths()) + ">", ANY_LENGTH)
         return F.array(
             *(
                 F.struct(F.lit(role).alias("role"), F.coalesce(parsed[name], F.lit("")).alias("text"))
@@ -74,11 +76,12 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
     ``formatted`` holds each turn as a start marker, its role, a line break, its text, an end marker
     and a line break. Marker-like strings inside texts are escaped, so they neither end a turn nor
     get lost. ``loss_mask`` lists ``start, end`` (exclusive, in characters) of the assistant's texts.
-    Missing roles and texts are empty, line breaks in roles become spaces. Records that are null,
+    Missing roles and texts are empty; line breaks and backslashes in roles are escaped, too. Texts may
+    have any length that a string can have. Records that are null,
     no JSON or of an undeclared layout keep their row with both columns null.
     """
     found = records.select(F.col(id_col).alias("conv_id"), F.col(record_col).alias("record"))
-    found = found.withColumn("layout", schema_fingerprint())
+    found = found.withColumn("outline", outline(F.col("record"))).withColumn("layout", schema_fingerprint("outline"))
     record = F.col("record")
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
@@ -87,7 +90,7 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
     parts = F.transform(
         turns,
         lambda turn: F.struct(
-            F.concat(F.lit(START), F.replace(escape(turn["role"]), F.lit("\n"), F.lit(" ")), F.lit("\n")).alias("head"),
+            F.concat(F.lit(START), one_line(escape(turn["role"])), F.lit("\n")).alias("head"),
             escape(turn["text"]).alias("body"),
             (turn["role"] == "assistant").alias("learned"),
         ),
@@ -99,17 +102,25 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
     )
 
 
-def schema_fingerprint() -> Column:
-    """A hash of column ``record``'s field paths in order; fields of all objects in a list count as nested.
+def outline(record: Column) -> Column:
+    """The record with long texts emptied: finding its fields needs none of them.
+
+    Without escaped characters every quotation mark begins or ends a text.
+    """
+    return F.regexp_replace(F.regexp_replace(record, r"(?s)\\.", ""), '"[^"]{100,}"', '""')
+
+
+def schema_fingerprint(record: str) -> Column:
+    """A hash of a record's field paths in order; fields of all objects in a list count as nested.
 
     Whatever else stands in a list of objects, save null, counts as a field without a name.
     """
     paths = F.expr(
-        """flatten(transform(json_object_keys(record), key -> if(
-               json_object_keys(get_json_object(record, concat('$.', key, '[0]'))) is null,
+        f"""flatten(transform(json_object_keys({record}), key -> if(
+               json_object_keys(get_json_object({record}, concat('$.', key, '[0]'))) is null,
                array(key),
                array_distinct(flatten(transform(
-                   filter(from_json(get_json_object(record, concat('$.', key)), 'array<string>'), item -> item is not null),
+                   filter(from_json(get_json_object({record}, concat('$.', key)), 'array<string>'), item -> item is not null),
                    item -> transform(coalesce(json_object_keys(item), array('')), name -> concat(key, '[].', name))))))))"""
     )
     return F.when(paths.isNotNull(), F.xxhash64(F.array_join(F.array_sort(paths), ",")))
@@ -133,6 +144,16 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
 
 
+def one_line(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def many_lines(role: Column) -> Column:
+    """What ``one_line`` was given: backslashes come in pairs, a single one stands before an ``n``."""
+    parts = F.transform(F.split(role, r"\\\\", -1), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n")))
+    return F.array_join(parts, "\\")
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
@@ -146,7 +167,7 @@ def read_turns(formatted: Column) -> Column:
         head = F.substring_index(written, "\n", 1)
         role = F.substring(head, F.lit(len(START) + 1), F.length(head))
         text = F.substring(written, F.length(head) + 2, F.length(written))
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+        return F.struct(unescape(many_lines(role)).alias("role"), unescape(text).alias("text"))
 
     return F.transform(turns, turn)
 

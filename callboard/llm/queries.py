@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.llm import (
+    chat,
     decontamination,
     embeddings,
     exact_copies,
@@ -114,3 +115,23 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def source_differences(spark: SparkSession, tables: str) -> DataFrame:
     """How far the wording of each source is from the others of its language, and its typical terms."""
     return source_audit.source_divergence(read(spark, tables, "documents"))
+
+
+def formatted_chats(records: DataFrame) -> DataFrame:
+    """Every chat record in the training format: its turns and learned text, read back, as digests."""
+    chats = chat.format_chats(records)
+    read = chats.select(
+        "conv_id",
+        "formatted",
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.learned_text(F.col("formatted"), F.col("loss_mask")).alias("learned"),
+    )
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -9,6 +9,8 @@ around them is measured by itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ LIKELY = {
     "random": r"(?:^|[^A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}",
 }
 WINDOW = 20
+#: Characters of a string that are looked through at once, pieces in which texts are rewritten, and
+#: results that are gathered at once.
+STRETCH, PIECE, GATHERED = 256, 1024, 256
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Bits a character in the window from which a string of the first class that fits is a secret. All
 #: but one in a hundred random strings of a class reach its bound in a single window. Words and
@@ -53,7 +58,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``start`` and ``end`` (exclusive) count characters. Kinds are ranked as listed in ``KNOWN``,
     ``random`` last; random strings never overlap a known form. Null and empty texts have an empty
-    array. Matches of one kind never overlap, those of different known kinds may.
+    array. Matches of one kind never overlap, those of different known kinds may. The time grows with
+    the text's length, also for very long texts, long strings and many matches.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
@@ -75,21 +81,49 @@ def long_enough(pattern: str, group: int, least: int):
     return lambda match: F.length(F.regexp_extract(match["value"], pattern, group)) >= least
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """``at, out``: the last place and all results of a walk over ``items`` that starts at place 0.
+
+    ``step(at, item)`` gives the next place and a result of type ``kind``. Appending to an array
+    copies it, so results are gathered in short arrays first; the time grows with the items alone.
+    """
+
+    def next_item(state: Column, item: Column) -> Column:
+        at, result = step(state["at"], item)
+        return F.struct(at.alias("at"), F.array_append(state["out"], result).alias("out"))
+
+    def next_items(items: Column, state: Column, low: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        some = F.aggregate(F.slice(items, low + 1, GATHERED), start, next_item)
+        return let(some, lambda some: F.struct(some["at"].alias("at"), F.array_append(state["out"], some["out"]).alias("out")))
+
+    def all_items(items: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        lows = F.sequence(F.lit(0), F.size(items), F.lit(GATHERED))
+        return F.aggregate(lows, start, lambda state, low: next_items(items, state, low))
+
+    found = let(items, all_items)
+    return let(found, lambda found: F.struct(found["at"].alias("at"), F.flatten(found["out"]).alias("out")))
+
+
 def matches(text: str, pattern: str, likely: str) -> Column:
     """``start, end, value`` of the pattern's matches: each begins where the gap before it ends."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def step(walk: Column, part: Column) -> Column:
-        start = walk["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.length(part["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(walk["found"], match).alias("found"))
+        return end, F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    kind = "struct<start:int,end:int,value:string>"
     whole = F.filter(parts, lambda part: part["value"].isNotNull())
-    return F.when(F.col(text).rlike(likely), F.aggregate(whole, start, step, lambda walk: walk["found"])).otherwise(none)
+    return F.when(F.col(text).rlike(likely), walk(whole, step, kind)["out"]).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def named(kind: str, rank: int) -> Column:
@@ -115,67 +149,88 @@ def allowed(value: Column) -> Column:
 
 
 def reaches_bound(value: Column) -> Column:
+    """Whether the entropy of some window reaches the bound of the string's class.
+
+    Long strings are looked through in stretches that share a window less one character, and no
+    further than the first that has such a window.
+    """
     bound = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         bound = F.when(value.rlike(pattern), F.lit(bits)).otherwise(bound)
-    return F.when(F.length(value) < WINDOW, F.lit(False)).otherwise(window_entropy(value) >= bound)
+    stretches = F.regexp_extract_all(value, F.lit(f"(?=(.{{{WINDOW},{STRETCH}}})).{{1,{STRETCH - WINDOW + 1}}}"), F.lit(1))
+    found = let(bound, lambda bound: F.exists(stretches, lambda stretch: window_entropy(stretch) >= bound))
+    return F.when(F.length(value) < WINDOW, F.lit(False)).otherwise(found)
 
 
 def window_entropy(value: Column) -> Column:
     """The largest entropy, in bits a character, of any WINDOW characters in a row.
 
-    A window's entropy is ``log2(WINDOW) - total / WINDOW`` with ``total`` the sum of ``n * log2(n)``
-    over its characters' counts ``n``, which changes by two terms as the window moves on.
+    As the window moves on, one character enters its counts and one leaves them. Its entropy is
+    ``log2(WINDOW) - total / WINDOW`` with ``total`` the sum of ``n * log2(n)`` over all counts
+    ``n``, which changes by the terms of these two characters.
     """
 
-    def times(window: Column, char: Column) -> Column:
-        return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
-    def step(state: Column, i: Column) -> Column:
-        full = i > WINDOW
-        before = F.substring(value, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
-        gone = times(before, F.substring(value, i - WINDOW, F.lit(1)))
-        kept = F.when(full, F.substring(before, F.lit(2), F.lit(WINDOW))).otherwise(before)
-        come = times(kept, F.substring(value, i, F.lit(1)))
-        total = (
-            state["total"]
-            - F.when(full, term(gone) - term(gone - 1)).otherwise(F.lit(0.0))
-            + term(come + 1)
-            - term(come)
+    def step(state: Column, moved: Column) -> Column:
+        counts, come, gone = state["counts"], moved["come"], moved["gone"]
+        added, left = F.element_at(counts, come), F.coalesce(F.element_at(counts, F.coalesce(gone, come)), F.lit(0))
+        change = term(added + 1) - term(added) - F.when(gone.isNull(), F.lit(0.0)).otherwise(term(left) - term(left - 1))
+        changed = F.transform_values(
+            counts, lambda char, n: n + (char == come).cast("int") - F.coalesce(char == gone, F.lit(False)).cast("int")
+        )
+        same = F.coalesce(come == gone, F.lit(False))
+        total = state["total"] + F.when(same, F.lit(0.0)).otherwise(change)
+        entropy = F.when(state["size"] >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW)
+        return F.struct(
+            F.when(same, counts).otherwise(changed).alias("counts"),
+            total.alias("total"),
+            (state["size"] + 1).alias("size"),
+            F.greatest(state["best"], entropy).alias("best"),
         )
-        entropy = F.log2(F.lit(float(WINDOW))) - total / WINDOW
-        best = F.when(i >= WINDOW, F.greatest(state["best"], entropy)).otherwise(state["best"])
-        return F.struct(total.alias("total"), best.alias("best"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+    def largest(chars: Column) -> Column:
+        gone = F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), WINDOW), chars), F.lit(1), F.size(chars))
+        moves = F.arrays_zip(chars.alias("come"), gone.alias("gone"))
+        different = F.array_distinct(chars)
+        counts = F.map_from_arrays(different, F.transform(different, lambda char: F.lit(0)))
+        start = F.struct(counts.alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("size"), F.lit(0.0).alias("best"))
+        return F.aggregate(moves, start, step, lambda state: state["best"])
 
+    return let(F.split(value, ""), largest)
 
-def blanked(text: str, spans: Column) -> Column:
-    """``text`` with a space for every character covered by ``spans``, which are in order."""
 
-    def step(state: Column, span: Column) -> Column:
-        at = F.greatest(state["at"], span["start"])
-        between = F.substring(text, state["at"] + 1, at - state["at"])
-        out = F.concat(state["out"], between, F.repeat(F.lit(" "), F.greatest(span["end"] - at, F.lit(0))))
-        return F.struct(F.greatest(at, span["end"]).alias("at"), out.alias("out"))
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in pieces of PIECE characters.
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col(text))
+    Spark finds a character by counting from the text's start, here from that of its piece.
+    """
+    first = F.floor(start / PIECE).cast("int")
+    some = F.slice(pieces, first + 1, F.greatest(F.ceil(end / PIECE).cast("int") - first, F.lit(0)))
+    return F.substring(F.array_join(some, ""), start - first * PIECE + 1, F.greatest(end - start, F.lit(0)))
 
 
-def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every stretch covered by ``spans`` replaced by ``mark``."""
+def rewritten(text: Column, spans: Column, written: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``written(at, span)`` in place of every span, of which the text up to ``at`` is done."""
+
+    def whole(pieces: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            return F.greatest(at, span["end"]), F.concat(between(pieces, at, F.greatest(at, span["start"])), written(at, span))
+
+        rest = lambda done: F.concat(F.array_join(done["out"], ""), between(pieces, done["at"], F.length(text)))
+        return let(walk(spans, step, "string"), rest)
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(pieces, whole)).otherwise(text)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+def blanked(text: str, spans: Column) -> Column:
+    """``text`` with a space for every character covered by ``spans``, which are in order."""
+    spaces = lambda at, span: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(at, span["start"]), F.lit(0)))
+    return rewritten(F.col(text), spans, spaces)
+
+
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with every stretch covered by ``spans`` replaced by ``mark``."""
+    return rewritten(text, spans, lambda at, span: F.when(span["start"] >= at, F.lit(mark)).otherwise(F.lit("")))
