@@ -34,9 +34,12 @@ def near_duplicates(
     and zero vectors, and those with null or non-finite components, link with nothing. Vectors of
     different lengths are never linked. Equal vectors are compared once, as one.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
+    # Single-precision vectors travel as such and are compared in double precision.
+    kind = vectors.schema[vector_col].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("v"))
     # An empty vector has no direction; a null, infinite or missing component makes the norm unusable.
-    norm = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
+    norm = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = F.coalesce((norm > 0) & (norm < float("inf")), F.lit(False))
     distinct = (
         rows.where(usable).groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
@@ -85,7 +88,7 @@ def compare(distinct: DataFrame, threshold: float) -> DataFrame:
                 part = batch.slice(low, 1024)
                 lists = part.column(1)
                 lengths = np.diff(lists.offsets.to_numpy())
-                values = lists.flatten().to_numpy()
+                values = lists.flatten().to_numpy().astype(float)
                 ends = np.cumsum(lengths)
                 for length in np.unique(lengths).tolist():
                     own = np.flatnonzero(lengths == length)
@@ -97,8 +100,8 @@ def compare(distinct: DataFrame, threshold: float) -> DataFrame:
                         [
                             part.column(0).take(pa.array(own)),
                             part.column(2).take(pa.array(own)),
-                            pa.array((v / np.linalg.norm(v, axis=1, keepdims=True)).tolist(), pa.list_(pa.float64())),
-                            pa.array(codes.tolist(), pa.list_(pa.int32())),
+                            lists.take(pa.array(own)),
+                            pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel()),
                         ],
                         ["node", "copies", "v", "codes"],
                     )
@@ -112,17 +115,19 @@ def compare(distinct: DataFrame, threshold: float) -> DataFrame:
             low_block, high_block = table["low_block"].to_numpy(), table["high_block"].to_numpy()
             size = table["size"].to_numpy()
             codes = table["codes"].combine_chunks().flatten().to_numpy().reshape(-1, tables)
-            values = table["v"].combine_chunks().flatten().to_numpy()
+            values = table["v"].combine_chunks().flatten().to_numpy().astype(float)
             at = np.concatenate([[0], np.cumsum(size)])
             for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(node)], strict=True):
                 v = values[at[low] : at[high]].reshape(high - low, -1)
+                v = v / np.linalg.norm(v, axis=1, keepdims=True)
                 near = v @ v.T >= threshold
                 near &= ~np.eye(high - low, dtype=bool)
                 if low_block[low] != high_block[low]:
                     near &= own[low:high, None] != own[None, low:high]
                 i, j = np.nonzero(near)
-                fresh = (codes[low + i, : place[low]] != codes[low + j, : place[low]]).all(axis=1)
-                i, j = i[fresh], j[fresh]
+                for earlier in range(place[low]):
+                    fresh = codes[low + i, earlier] != codes[low + j, earlier]
+                    i, j = i[fresh], j[fresh]
                 if not len(i):
                     continue
                 sums = np.bincount(i, weights=copies[low + j], minlength=high - low).astype(np.int64)
@@ -138,7 +143,7 @@ def compare(distinct: DataFrame, threshold: float) -> DataFrame:
                 )
 
     members = distinct.select("node", "v", "copies").mapInArrow(
-        hashed, "node long, copies long, v array<double>, codes array<int>"
+        hashed, f"node long, copies long, v {distinct.schema['v'].dataType.simpleString()}, codes array<int>"
     )
     members = members.select("*", F.size("v").alias("size"), F.posexplode("codes").alias("place", "code"))
     return deal_buckets(members, ["size", "place", "code"], "node", BLOCK_ROWS).mapInArrow(

@@ -365,3 +365,13 @@ def test_pipeline_tells_rows_apart_without_ids(spark, scratch):
     spark.createDataFrame([(1, c), (2, e)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
     assert Counter(map(tuple, clean.collect())) == Counter([(1, a), (2, b), (None, d)])
+
+
+def test_pipeline_names_the_language_of_unlabelled_documents(spark):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    rows = [(k, words(rng, 60, lang), lang if k >= 8 else None) for k, lang in enumerate(["xx", "yy"] * 24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {k: ["xx", "yy"][k % 2] for k in range(48)}
