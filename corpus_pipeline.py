@@ -14,16 +14,18 @@ from callboard.session import checkpoint_root, unique_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language: those without any letter, or without text, go.
+    """Documents in some language, with the recognized one as ``lang`` where they had none.
 
-    Without a single labelled document there is no language to compare with, and all others stay.
+    Those without any letter, or without text, go. Without a single labelled document there is no
+    language to compare with, and all others stay as they are.
     """
     prototypes = language.train(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct("*").alias("row"), F.col("text"))
     found = language.predict(whole, prototypes, id_col="row")
-    return columns_of(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
+    known = lambda row: F.coalesce(row["lang"], F.col("lang_pred"))
+    return columns_of(docs, found.where(F.col("lang_pred") != language.UNKNOWN), lang=known)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
