@@ -1,8 +1,12 @@
 """Finding benchmark items in training documents by spaced seeds.
 
 A seed hashes the words at a few fixed places and ignores those between, so a replaced word only
-spoils the seeds that look at it. Documents and items that share a seed are laid over each other
-there, and the overlap counts if enough of its words agree.
+spoils the seeds that look at it. Where a document and an item share a seed, the stretches of words
+around it are laid over each other, and the overlap counts if enough of its words agree.
+
+Many items may open alike and so share seeds. Stretches are therefore dealt into one class of words
+more than may differ: if enough words agree, all words of some class do, and only stretches that
+share a seed and a whole class are compared.
 """
 
 from __future__ import annotations
@@ -43,12 +47,12 @@ def find_leaks(
     items = items.where(F.size("item_words") >= len(SEEDS[0])).distinct()
     chars = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
     parts = math.ceil(chars / PART_CHARS) or 1
-    placed = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
+    placed = docs.select(F.col(id_col).alias("doc_id"), padded(words(F.col(text_col)), overlap_words).alias("words"))
     placed = placed.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_words"), F.lit(parts)) == part)
-        hits = overlaps(placed, own, overlap_words).where(F.col("overlap") >= similarity)
+        hits = overlaps(placed, own, overlap_words, similarity)
         found = hits if found is None else found.union(hits)
     return found.groupBy("doc_id", "item_id").agg(
         F.min("position").alias("position"), F.max("overlap").alias("overlap")
@@ -66,34 +70,65 @@ def pair_hash(words_col: str) -> Column:
 
 
 def seed_hashes(words_col: str) -> Column:
-    """A hash for each seed laid at ``position``; words past the end count as missing."""
+    """A hash for each seed laid at ``position``."""
     at = F.col("position")
     return F.array(
         *(F.xxhash64(F.lit(k), *(F.get(words_col, at + place) for place in seed)) for k, seed in enumerate(SEEDS))
     )
 
 
-def overlaps(placed: DataFrame, items: DataFrame, overlap_words: int) -> DataFrame:
-    """``doc_id, item_id, position, overlap`` wherever a document and one of ``items`` share a seed.
+def padded(words_col: Column, overlap_words: int) -> Column:
+    """The words between so many empty ones that no stretch laid over them leaves the array."""
+    margin = F.array_repeat(F.lit(""), overlap_words)
+    return F.concat(margin, words_col, margin)
+
+
+def class_keys(overlap_words: int, similarity: float) -> Column:
+    """For each class of the words of ``stretch`` a hash of them and of the seed that was found there."""
+    classes = math.floor((1 - similarity) * overlap_words + 1e-9) + 1
+    own = lambda k: [F.get("stretch", F.lit(place)) for place in range(k, overlap_words, classes)]
+    return F.array(*(F.xxhash64("hash", "before", "length", F.lit(k), *own(k)) for k in range(classes)))
+
+
+def overlaps(placed: DataFrame, items: DataFrame, overlap_words: int, similarity: float) -> DataFrame:
+    """``doc_id, item_id, position, overlap`` wherever a document and one of ``items`` agree enough.
 
-    ``placed`` has a row for every word of a document. Few of them begin with two words that some
-    item has too, and only those are hashed further.
+    ``placed`` has a row for every word of a padded document. Few of them begin with two words that some
+    item has too, and only those are hashed further. A stretch that a document repeats, or that
+    several items have, is compared once.
     """
-    placed_items = items.select("item_id", "item_words", F.posexplode("item_words").alias("position", "word"))
+    size = F.size("item_words") - 2 * overlap_words
+    length = F.least(size, F.lit(overlap_words))
+    placed_items = (
+        items.withColumn("item_words", padded(F.col("item_words"), overlap_words))
+        .select("item_id", "item_words", F.posexplode("item_words").alias("position", "word"))
+        .where("word != ''")
+        .withColumn("length", length)
+        .withColumn("start", F.least("position", overlap_words + size - F.col("length")))
+    )
     pairs = placed_items.select(pair_hash("item_words").alias("pair")).distinct()
-    item_seeds = placed_items.select(
-        "item_id", F.col("position").alias("item_position"), F.explode(seed_hashes("item_words")).alias("seed")
-    ).distinct()
-    begun = placed.join(F.broadcast(pairs), pair_hash("words") == F.col("pair"), "left_semi")
-    seeds = begun.select("doc_id", "words", "position", F.explode(seed_hashes("words")).alias("seed"))
-    hits = seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item_id")
-    length = F.least(F.size("item_words"), F.lit(overlap_words))
-    first = F.least("item_position", F.size("item_words") - length)
-    shift = F.col("position") - F.col("item_position")
-    same = F.filter(
-        F.sequence(first, first + length - 1),
-        lambda k: F.get("words", k + shift) == F.get("item_words", k),
+    stretch = lambda words_col: F.slice(words_col, F.col("start") + 1, F.col("length")).alias("stretch")
+    stretches = placed_items.select(
+        "item_id",
+        "length",
+        (F.col("position") - F.col("start")).alias("before"),
+        stretch("item_words"),
+        F.explode(seed_hashes("item_words")).alias("hash"),
     )
-    return hits.select(
-        "doc_id", "item_id", F.greatest(first + shift, F.lit(0)).alias("position"), (F.size(same) / length).alias("overlap")
+    shapes = stretches.select("hash", "before", "length").distinct()
+    keys = F.explode(class_keys(overlap_words, similarity)).alias("key")
+    item_keys = stretches.select(F.col("stretch").alias("item_stretch"), keys).distinct()
+
+    begun = placed.join(F.broadcast(pairs), pair_hash("words") == F.col("pair"), "left_semi")
+    seeds = begun.select("doc_id", "words", "position", F.explode(seed_hashes("words")).alias("hash"))
+    laid = seeds.join(F.broadcast(shapes), "hash").withColumn("start", F.col("position") - F.col("before"))
+    laid = laid.select("doc_id", "start", "hash", "before", "length", stretch("words"))
+    laid = laid.groupBy("doc_id", "hash", "before", "length", "stretch").agg(F.min("start").alias("start"))
+    near = laid.select("doc_id", "start", "length", "stretch", keys).join(item_keys, "key")
+    same = F.size(F.filter(F.zip_with("stretch", "item_stretch", lambda a, b: a == b), lambda agrees: agrees))
+    hits = near.withColumn("overlap", same / F.col("length")).where(F.col("overlap") >= similarity)
+    hits = hits.groupBy("doc_id", "item_stretch").agg(
+        F.min(F.greatest(F.col("start") - overlap_words, F.lit(0))).alias("position"), F.max("overlap").alias("overlap")
     )
+    holders = stretches.select("item_id", F.col("stretch").alias("item_stretch")).distinct()
+    return hits.join(holders, "item_stretch").select("doc_id", "item_id", "position", "overlap")
