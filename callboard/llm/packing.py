@@ -1,9 +1,11 @@
 """Packing tokenized documents into training sequences of equal length.
 
-Documents are cut into short pieces, and groups of pieces are dealt to windows by Karmarkar-Karp
-multiway differencing: partial partitions are merged so that the fullest window of one meets the
-emptiest of the other, until one partition with nearly equal windows is left. When its fullest
-window exceeds the capacity, the pieces are dealt anew to one window more.
+Documents longer than a window fill windows of their own, and groups of the others and of what is
+left of long ones are dealt to windows by Karmarkar-Karp multiway differencing: partial partitions
+are merged so that the fullest window of one meets the emptiest of the other, until one partition
+with nearly equal windows is left. When its fullest window exceeds the capacity, the pieces are
+dealt anew to one window more. Most documents stay whole; the longest of each group are cut into
+short pieces, which level the windows.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ END_ID = 1
 #: the small differences between windows.
 GROUP_WINDOWS = 32
 SLACK = 16
-PIECES_PER_WINDOW = 8
+#: This share of a group's tokens is cut into pieces of a window's 64th part.
+CUT_SHARE = 0.15
+CUTS_PER_WINDOW = 64
 CACHED_WORDS = 400_000
 ROWS_PER_BATCH = 20_000
 SEQUENCES_PER_TASK = 1 << 36
@@ -58,7 +62,6 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer(tokenizer_file)
         sequence = count(TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
-        piece_tokens = max(1, capacity // PIECES_PER_WINDOW)
         full = GROUP_WINDOWS * max(1, capacity - SLACK)
         rows: list[tuple] = []
         group: list[tuple] = []
@@ -68,18 +71,20 @@ def pack_documents(
                 ids = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
                 total = len(ids) // 4
                 start = 0
+                while total - start >= capacity:
+                    rows.append((doc_id, start, capacity, _crc(ids, start, capacity), total, next(sequence), 0))
+                    start += capacity
                 while start < total:
-                    length = min(piece_tokens, total - start, full - held)
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    group.append((doc_id, start, length, crc, total))
+                    length = min(total - start, full - held)
+                    group.append((doc_id, start, length, ids, total))
                     start += length
                     held += length
                     if held == full:
                         rows += _place(group, capacity, sequence)
                         group, held = [], 0
-                        if len(rows) >= ROWS_PER_BATCH:
-                            yield _batch(rows)
-                            rows = []
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield _batch(rows)
+                    rows = []
         if group:
             rows += _place(group, capacity, sequence)
         if rows:
@@ -88,12 +93,30 @@ def pack_documents(
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, SCHEMA)
 
 
+def _crc(ids: bytes, start: int, length: int) -> int:
+    return zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
+
+
 def _place(group: list[tuple], capacity: int, sequence: Iterator[int]) -> Iterator[tuple]:
-    for window in balanced_windows([piece[2] for piece in group], capacity):
+    pieces = cut_longest([piece[2] for piece in group], max(1, capacity // CUTS_PER_WINDOW))
+    for window in balanced_windows([length for _, _, length in pieces], capacity):
         number, offset = next(sequence), 0
         for i in sorted(window):
-            yield *group[i], number, offset
-            offset += group[i][2]
+            k, skipped, length = pieces[i]
+            doc_id, start, _, ids, total = group[k]
+            yield doc_id, start + skipped, length, _crc(ids, start + skipped, length), total, number, offset
+            offset += length
+
+
+def cut_longest(sizes: list[int], piece: int) -> list[tuple[int, int, int]]:
+    """``sizes`` as (number, start, length), the longest in pieces until CUT_SHARE of the total is cut."""
+    left = CUT_SHARE * sum(sizes)
+    pieces = []
+    for k in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        step = piece if left > 0 else max(1, sizes[k])
+        pieces += [(k, start, min(step, sizes[k] - start)) for start in range(0, sizes[k], step)]
+        left -= sizes[k]
+    return sorted(pieces)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -200,6 +200,20 @@ def test_packing_keeps_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing, file).count() == 0
 
 
+def test_packing_keeps_most_documents_whole(spark):
+    rng = random.Random(5)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(k, words(rng, rng.randint(5, 200) if k % 10 else 2000)) for k in range(1500)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), file)
+    pieces = packed.select("doc_id", "start", "length", "doc_tokens", "sequence_id").collect()
+    short = {r["doc_id"] for r in pieces if r["doc_tokens"] <= 2048}
+    whole = {r["doc_id"] for r in pieces if r["length"] == r["doc_tokens"]}
+    assert len(whole) > 0.85 * len(short) and len(short) < len(rows)
+    # A document that is longer than a sequence begins with whole ones.
+    assert all(r["length"] == 2048 for r in pieces if r["doc_tokens"] > 2048 and r["start"] == 0)
+    assert sum(r["length"] for r in pieces) > 0.95 * 2048 * len({r["sequence_id"] for r in pieces})
+
+
 def test_words_are_encoded_as_in_their_text():
     from tokenizers import Tokenizer
 
@@ -253,6 +267,18 @@ def test_leaks_are_found_despite_replaced_words(spark, docs, texts, nothing):
     assert decontamination.find_leaks(nothing, items).count() == decontamination.find_leaks(rows, items.where("false")).count() == 0
 
 
+def test_leaks_among_many_items_that_open_alike(spark):
+    rng = random.Random(8)
+    opening = words(rng, 10)
+    items = [(k, f"{opening} {words(rng, 30)}") for k in range(300)]
+    text = " ".join(f"{opening} {words(rng, 8)}" for _ in range(300))
+    rows = [(1, text), (2, f"{text} {items[7][1]}"), (3, " ".join(items[9][1].split()[15:])), (4, items[5][1][:-1] + "?")]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(2, 7), (3, 9), (4, 5)}
+
+
 def test_secrets_as_by_regular_expressions(spark):
     # Made-up credentials; none was ever valid.
     rng = random.Random(9)
