@@ -11,16 +11,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def deal_buckets(
-    members: DataFrame, keys: list[str], row_id: str, block_rows: int, details: DataFrame | None = None
+    members: DataFrame,
+    keys: list[str],
+    row_id: str,
+    block_rows: int,
+    details: DataFrame | None = None,
+    rule: Column | None = None,
 ) -> DataFrame:
     """Rows of buckets with company, dealt and sorted by bucket and pair of blocks.
 
-    Of buckets that hold the same rows only the first by ``keys`` is dealt.
+    Of buckets that hold the same rows only the first by ``keys`` is dealt. Where rows are compared
+    differently by bucket, ``rule`` tells from ``keys`` how; then the first for each rule is dealt.
 
     Adds ``own_block``, ``low_block`` and ``high_block``. Within a pair of two different blocks
     only rows of different ``own_block`` need comparing; a block paired with itself covers the rest.
@@ -28,7 +34,8 @@ def deal_buckets(
     """
     same = [F.count("*").alias("rows"), F.min(row_id).alias("first"), F.bit_xor(F.xxhash64(row_id)).alias("all")]
     crowds = members.groupBy(*keys).agg(*same).where("rows > 1")
-    crowds = crowds.groupBy("rows", "first", "all").agg(F.min(F.struct(*keys)).alias("keys"))
+    rules = [] if rule is None else [rule.alias("rule")]
+    crowds = crowds.groupBy("rows", "first", "all", *rules).agg(F.min(F.struct(*keys)).alias("keys"))
     crowds = crowds.select("keys.*", F.ceil(F.col("rows") / block_rows).alias("blocks"))
     own = F.pmod(F.xxhash64(row_id), F.col("blocks"))
     pair = [*keys, "low_block", "high_block"]

@@ -162,4 +162,6 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     members = distinct.select(
         "node", "fingerprint", F.posexplode(F.array(*map(F.lit, signed))).alias("key", "mask")
     ).select("node", "fingerprint", "key", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("part"))
-    return deal_buckets(members, ["key", "part"], "node", BLOCK_ROWS).mapInArrow(run, "a long, b long")
+    # A bucket finds the pairs whose chain begins at its start, so those of other starts are no substitute.
+    start = F.element_at(F.array(*(F.lit(start) for start, _ in keys)), F.col("key") + 1)
+    return deal_buckets(members, ["key", "part"], "node", BLOCK_ROWS, rule=start).mapInArrow(run, "a long, b long")

@@ -101,6 +101,13 @@ def test_chains_find_every_close_pair(spark):
             assert (one ^ other).bit_count() > 4 or got[a] == got[b]
 
 
+def test_fingerprints_link_wherever_they_differ(spark):
+    for place in (0, 20, 40, 60):
+        # All four bits lie side by side, so few chains are within their budgets.
+        pair = spark.createDataFrame([(1, 0), (2, (15 << place) - (place == 60 and 1 << 64))], "node long, fingerprint long")
+        assert [{*row} for row in simhash.close_fingerprints(pair, 4).distinct().collect()] == [{1, 2}]
+
+
 def test_repeats_go_as_by_looking_at_every_stretch(docs, texts, nothing):
     got = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs).collect()}
     seen: set[bytes] = set()
