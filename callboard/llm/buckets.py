@@ -32,7 +32,9 @@ def deal_buckets(
     only rows of different ``own_block`` need comparing; a block paired with itself covers the rest.
     ``details`` has wide columns for each ``row_id``, which then travel once less.
     """
-    same = [F.count("*").alias("rows"), F.min(row_id).alias("first"), F.bit_xor(F.xxhash64(row_id)).alias("all")]
+    # A row may be in a bucket twice, which cancels out in the first hash but not in the sum.
+    every = F.struct(F.bit_xor(F.xxhash64(row_id)), F.sum(F.hash(row_id))).alias("all")
+    same = [F.count("*").alias("rows"), F.min(row_id).alias("first"), every]
     crowds = members.groupBy(*keys).agg(*same).where("rows > 1")
     rules = [] if rule is None else [rule.alias("rule")]
     crowds = crowds.groupBy("rows", "first", "all", *rules).agg(F.min(F.struct(*keys)).alias("keys"))

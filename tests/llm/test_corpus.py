@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callboard.llm import (
+    buckets,
     chat,
     components,
     decontamination,
@@ -108,6 +109,12 @@ def test_fingerprints_link_wherever_they_differ(spark):
         assert [{*row} for row in simhash.close_fingerprints(pair, 4).distinct().collect()] == [{1, 2}]
 
 
+def test_buckets_that_hold_rows_twice_are_told_apart(spark):
+    rows = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 3), (2, 3), (3, 1), (3, 3), (3, 3)]
+    dealt = buckets.deal_buckets(spark.createDataFrame(rows, "key long, node long"), ["key"], "node", 10)
+    assert sorted((r["key"], r["node"]) for r in dealt.collect()) == rows[:6]
+
+
 def test_repeats_go_as_by_looking_at_every_stretch(docs, texts, nothing):
     got = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs).collect()}
     seen: set[bytes] = set()
