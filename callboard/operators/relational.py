@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.operators.skew import skew_join
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,11 +84,12 @@ def join_sales(deals: DataFrame, employees: DataFrame) -> DataFrame:
     """Attach to each sale every employee row whose ``id`` equals its ``caller_id``.
 
     Sales with a null or unknown caller drop; repeated rows on either side multiply. The sale's
-    ``id`` becomes ``sale_id``. One caller owns a large share of all sales; adaptive execution
-    splits such a caller's sales over several tasks.
+    ``id`` becomes ``sale_id``. One caller owns a large share of all sales, so the join spreads
+    such a caller's sales over several tasks. Adaptive execution would not: it leaves a join whole
+    when one side comes from another join on the same key, as the employees do.
     """
     sales = deals.withColumnRenamed("id", "sale_id")
-    return sales.join(employees, sales["caller_id"] == employees["id"]).drop("id")
+    return skew_join(sales, employees, "caller_id", "id").drop("id")
 
 
 def departments_of_sales(sales_summary: DataFrame, call_stats: DataFrame, caller_col: str = "caller_id") -> DataFrame:

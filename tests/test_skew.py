@@ -7,7 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from callboard.operators.relational import join_employees
+from callboard.operators.relational import join_employees, join_sales
 from callboard.operators.skew import hot_keys, skew_join
 from callboard.sources.tables import read_inputs
 
@@ -82,3 +82,21 @@ def test_rows_without_a_key_spread_over_tasks(spark):
             spark.conf.set(key, value)
     assert sum(r["count"] for r in per_task) == 800
     assert max(r["count"] for r in per_task) < 200
+
+
+def test_sales_of_one_busy_caller_are_joined_by_several_tasks(spark):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in shuffled}
+    calls = spark.createDataFrame([(1, "IT"), (2, "HR")], "id long, area string")
+    staff = spark.createDataFrame([(1, "Ann"), (2, "Bob")], "id long, name string")
+    deals = spark.range(3_000_000).withColumn("caller_id", F.lit(1).cast("long") + F.col("id") * 0)
+    try:
+        for name, value in shuffled.items():
+            spark.conf.set(name, value)
+        joined = join_sales(deals, join_employees(calls, staff))
+        assert joined.columns == ["sale_id", "caller_id", "area", "name"]
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 3_000_000 and max(tasks) < 3_000_000
