@@ -89,7 +89,7 @@ def test_sales_of_one_busy_caller_are_joined_by_several_tasks(spark):
     before = {name: spark.conf.get(name) for name in shuffled}
     calls = spark.createDataFrame([(1, "IT"), (2, "HR")], "id long, area string")
     staff = spark.createDataFrame([(1, "Ann"), (2, "Bob")], "id long, name string")
-    deals = spark.range(3_000_000).withColumn("caller_id", F.lit(1).cast("long") + F.col("id") * 0)
+    deals = spark.range(3_000_000).withColumn("caller_id", F.when(F.col("id") % 1000 == 0, 2).otherwise(1).cast("long"))
     try:
         for name, value in shuffled.items():
             spark.conf.set(name, value)
@@ -99,4 +99,4 @@ def test_sales_of_one_busy_caller_are_joined_by_several_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    assert sum(tasks) == 3_000_000 and max(tasks) < 3_000_000
+    assert sum(tasks) == 3_000_000 and max(tasks) < 2_000_000
