@@ -73,8 +73,9 @@ def products_bought_together(sales_feed: DataFrame) -> DataFrame:
     known = purchases(sales_feed).where(F.col("product_sold").isNotNull())
     basket = ["company", "day"]
     items = known.select("company", F.to_date("sold_at").alias("day"), F.col("product_sold").alias("product")).distinct()
-    alone = items.groupBy("product").agg(F.count(F.lit(1)).alias("alone"))
-    baskets = items.select(*basket).distinct().agg(F.count(F.lit(1))).scalar()
+    # Baskets with each product; the row without a product counts all baskets.
+    alone = items.rollup("product").agg(F.count_distinct(*basket).alias("alone"))
+    baskets = alone.where(F.col("product").isNull()).select("alone").scalar()
     one, two = (items.withColumnRenamed("product", f"product_{side}") for side in "ab")
     pairs = one.join(two, basket).where("product_a < product_b")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
